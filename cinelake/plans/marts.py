@@ -22,6 +22,11 @@ from cinelake.operators.union import tagged_union
 DEFAULT_AS_OF = dt.date(2026, 7, 4)
 
 
+def _ordered(df: DataFrame, ordered: bool, *order) -> DataFrame:
+    """Sort a returned mart; stored marts keep no order, so builds skip the sort."""
+    return df.orderBy(*order) if ordered else df
+
+
 def genre_dimension(genres: DataFrame) -> DataFrame:
     """The genre list for a broadcast join: bounded by the genre service's vocabulary."""
     return F.broadcast(genres.select("genre_id", "genre_name"))
@@ -58,26 +63,27 @@ def mart_movie_financials(movies: DataFrame) -> DataFrame:
     return financed_movies(movies).select(*FINANCIAL_COLUMNS)
 
 
-def mart_genre_performance(financials: DataFrame, movie_genres: DataFrame, genres: DataFrame) -> DataFrame:
+def mart_genre_performance(
+    financials: DataFrame, movie_genres: DataFrame, genres: DataFrame, ordered: bool = True
+) -> DataFrame:
     """Average budget, revenue, profit and ROI per genre name (mean of per-title ratios)."""
     joined = financials.join(movie_genre_names(movie_genres, genres), "movie_id")
-    return (
-        joined.groupBy("genre_name")
-        .agg(
-            F.count("movie_id").alias("total_movies"),
-            F.avg("budget").alias("avg_budget"),
-            F.avg("revenue").alias("avg_revenue"),
-            F.avg("profit").alias("avg_profit"),
-            F.avg("roi").alias("avg_roi"),
-        )
-        .orderBy(F.col("avg_roi").desc())
+    result = joined.groupBy("genre_name").agg(
+        F.count("movie_id").alias("total_movies"),
+        F.avg("budget").alias("avg_budget"),
+        F.avg("revenue").alias("avg_revenue"),
+        F.avg("profit").alias("avg_profit"),
+        F.avg("roi").alias("avg_roi"),
     )
+    return _ordered(result, ordered, F.col("avg_roi").desc())
 
 
-def mart_company_performance(financials: DataFrame, movie_companies: DataFrame, min_movies: int = 5) -> DataFrame:
+def mart_company_performance(
+    financials: DataFrame, movie_companies: DataFrame, min_movies: int = 5, ordered: bool = True
+) -> DataFrame:
     """Revenue and mean ROI per company name with at least ``min_movies`` joined rows."""
     joined = financials.join(movie_companies.select("movie_id", "company_name"), "movie_id")
-    return (
+    result = (
         joined.groupBy("company_name")
         .agg(
             F.count("movie_id").alias("total_movies"),
@@ -85,26 +91,35 @@ def mart_company_performance(financials: DataFrame, movie_companies: DataFrame,
             F.avg("roi").alias("avg_roi"),
         )
         .where(F.col("total_movies") >= min_movies)
-        .orderBy(F.col("avg_roi").desc())
     )
+    return _ordered(result, ordered, F.col("avg_roi").desc())
 
 
 def mart_director_performance(
-    credits_crew: DataFrame, movies: DataFrame, min_movies: int = 3, min_votes: int | None = None
+    credits_crew: DataFrame,
+    movies: DataFrame,
+    financials: DataFrame | None = None,
+    min_movies: int = 3,
+    min_votes: int | None = None,
+    ordered: bool = True,
 ) -> DataFrame:
     """Rating, box office and mean ROI per director name over financed titles.
 
     ``min_votes`` optionally keeps only titles with strictly more votes, so that the
-    rating average means something.  The financed rows carry the rating, so one join
-    replaces the separate lookups of the financial and the staging row of each title.
+    rating average means something.  Without a stored ``financials`` table the financed
+    rows are derived from ``movies`` and already carry the rating, so one join replaces
+    the separate lookups of the financial and the staging row of each title.
     """
-    financed = financed_movies(movies)
+    if financials is None:
+        rated = financed_movies(movies)
+    else:
+        rated = financials.join(movies.select("movie_id", "vote_average", "vote_count"), "movie_id")
     if min_votes is not None:
-        financed = financed.where(F.col("vote_count") > min_votes)
+        rated = rated.where(F.col("vote_count") > min_votes)
     joined = credits_crew.select("movie_id", "crew_name").join(
-        financed.select("movie_id", "vote_average", "revenue", "roi"), "movie_id"
+        rated.select("movie_id", "vote_average", "revenue", "roi"), "movie_id"
     )
-    return (
+    result = (
         joined.groupBy(F.col("crew_name").alias("director_name"))
         .agg(
             F.count("movie_id").alias("total_movies"),
@@ -113,8 +128,8 @@ def mart_director_performance(
             F.avg("roi").alias("avg_roi"),
         )
         .where(F.col("total_movies") >= min_movies)
-        .orderBy(F.col("avg_roi").desc())
     )
+    return _ordered(result, ordered, F.col("avg_roi").desc())
 
 
 def actor_counts(as_of: dt.date) -> list:
@@ -136,19 +151,25 @@ def well_voted_credits(movies: DataFrame, credits_cast: DataFrame, min_votes: in
 
 
 def mart_actor_performance(
-    movies: DataFrame, credits_cast: DataFrame, as_of: dt.date = DEFAULT_AS_OF, min_movies: int = 3
+    movies: DataFrame,
+    credits_cast: DataFrame,
+    as_of: dt.date = DEFAULT_AS_OF,
+    min_movies: int = 3,
+    ordered: bool = True,
 ) -> DataFrame:
     """Well-voted, highly rated and popular recent titles per actor name and gender label."""
     joined = well_voted_credits(movies, credits_cast)
-    return (
+    result = (
         joined.groupBy("actor_name", "gender")
         .agg(*actor_counts(as_of))
         .where(F.col("total_movies") >= min_movies)
-        .orderBy(F.col("popular_recent_movies").desc(), F.col("highly_rated_movies").desc())
     )
+    return _ordered(result, ordered, F.col("popular_recent_movies").desc(), F.col("highly_rated_movies").desc())
 
 
-def mart_demographics_by_genre(credits_cast: DataFrame, movie_genres: DataFrame, genres: DataFrame) -> DataFrame:
+def mart_demographics_by_genre(
+    credits_cast: DataFrame, movie_genres: DataFrame, genres: DataFrame, ordered: bool = True
+) -> DataFrame:
     """Cast credits per genre name and gender label.
 
     Both sides repeat ``movie_id``; credits are first counted per (title, gender), so the
@@ -156,36 +177,30 @@ def mart_demographics_by_genre(credits_cast: DataFrame, movie_genres: DataFrame,
     """
     per_title = credits_cast.groupBy("movie_id", "gender").agg(F.count("actor_id").alias("credits"))
     joined = per_title.join(movie_genre_names(movie_genres, genres), "movie_id")
-    return (
-        joined.groupBy("genre_name", "gender")
-        .agg(F.sum("credits").cast("bigint").alias("total_actors"))
-        .orderBy(F.col("genre_name").asc(), F.col("total_actors").desc())
-    )
+    result = joined.groupBy("genre_name", "gender").agg(F.sum("credits").cast("bigint").alias("total_actors"))
+    return _ordered(result, ordered, F.col("genre_name").asc(), F.col("total_actors").desc())
 
 
-def mart_country_performance(movies: DataFrame, movie_countries: DataFrame) -> DataFrame:
+def mart_country_performance(movies: DataFrame, movie_countries: DataFrame, ordered: bool = True) -> DataFrame:
     """Titles per release year and production country, and those not in English or Portuguese."""
     dated = movies.where(F.col("release_date").isNotNull()).select(
         "movie_id", "release_date", "original_language"
     )
     joined = dated.join(movie_countries.select("movie_id", "country_name"), "movie_id")
     other_language = ~F.col("original_language").isin("en", "pt")
-    return (
-        joined.groupBy(year_of("release_date").alias("release_year"), "country_name")
-        .agg(
-            F.count("movie_id").alias("total_movies"),
-            F.sum(F.when(other_language, F.lit(1)).otherwise(F.lit(0))).cast("bigint").alias("non_us_pt_movies"),
-        )
-        .orderBy(F.col("release_year").desc(), F.col("total_movies").desc())
+    result = joined.groupBy(year_of("release_date").alias("release_year"), "country_name").agg(
+        F.count("movie_id").alias("total_movies"),
+        F.sum(F.when(other_language, F.lit(1)).otherwise(F.lit(0))).cast("bigint").alias("non_us_pt_movies"),
     )
+    return _ordered(result, ordered, F.col("release_year").desc(), F.col("total_movies").desc())
 
 
-def mart_release_seasonality(movies: DataFrame, min_votes: int | None = None) -> DataFrame:
+def mart_release_seasonality(movies: DataFrame, min_votes: int | None = None, ordered: bool = True) -> DataFrame:
     """Titles and average revenue, popularity and rating per calendar month of release."""
     dated = movies.where(F.col("release_date").isNotNull())
     if min_votes is not None:
         dated = dated.where(F.col("vote_count") > min_votes)
-    return (
+    result = (
         dated.groupBy(F.month("release_date").cast("bigint").alias("release_month"))
         .agg(
             F.count(F.lit(1)).alias("total_movies"),
@@ -201,23 +216,23 @@ def mart_release_seasonality(movies: DataFrame, min_votes: int | None = None) ->
             "avg_popularity",
             "avg_rating",
         )
-        .orderBy("release_month")
     )
+    return _ordered(result, ordered, "release_month")
 
 
-def mart_runtime_evolution(movies: DataFrame) -> DataFrame:
+def mart_runtime_evolution(movies: DataFrame, ordered: bool = True) -> DataFrame:
     """Average runtime per decade of release; zero and null runtimes drop."""
-    return (
+    result = (
         movies.where(F.col("release_date").isNotNull() & (F.col("runtime") > 0))
         .groupBy(decade_of("release_date").alias("decade"))
         .agg(F.avg("runtime").alias("avg_runtime_minutes"), F.count(F.lit(1)).alias("total_movies"))
-        .orderBy(F.col("decade").desc())
     )
+    return _ordered(result, ordered, F.col("decade").desc())
 
 
-def mart_budget_over_time(movies: DataFrame) -> DataFrame:
+def mart_budget_over_time(movies: DataFrame, ordered: bool = True) -> DataFrame:
     """Average budget and revenue (zeros included) per decade, over titles with a budget."""
-    return (
+    result = (
         movies.where(F.col("release_date").isNotNull() & (F.col("budget") > 0))
         .groupBy(decade_of("release_date").alias("decade"))
         .agg(
@@ -225,12 +240,16 @@ def mart_budget_over_time(movies: DataFrame) -> DataFrame:
             F.avg("budget").alias("avg_budget"),
             F.avg("revenue").alias("avg_revenue"),
         )
-        .orderBy(F.col("decade").desc())
     )
+    return _ordered(result, ordered, F.col("decade").desc())
 
 
 def mart_genre_by_decade(
-    movies: DataFrame, movie_genres: DataFrame, genres: DataFrame, min_votes: int | None = None
+    movies: DataFrame,
+    movie_genres: DataFrame,
+    genres: DataFrame,
+    min_votes: int | None = None,
+    ordered: bool = True,
 ) -> DataFrame:
     """The genre with the most distinct titles per decade; ties go to the lowest name."""
     dated = movies.where(F.col("release_date").isNotNull())
@@ -251,17 +270,22 @@ def mart_genre_by_decade(
         k=1,
         keep_rank=False,
     )
-    return best.select(
+    result = best.select(
         "decade",
         F.col("genre_name").alias("top_genre"),
         "total_movies",
         "avg_popularity",
         "avg_rating",
-    ).orderBy(F.col("decade").desc())
+    )
+    return _ordered(result, ordered, F.col("decade").desc())
 
 
 def mart_trending_now(
-    trending: DataFrame, popular: DataFrame, movie_genres: DataFrame, genres: DataFrame
+    trending: DataFrame,
+    popular: DataFrame,
+    movie_genres: DataFrame,
+    genres: DataFrame,
+    ordered: bool = True,
 ) -> DataFrame:
     """Every trending and popular entry, once per catalogue genre of its title.
 
@@ -271,6 +295,5 @@ def mart_trending_now(
     cols = ["movie_id", "title", "popularity"]
     stacked = tagged_union({"Trending": trending.select(*cols), "Popular": popular.select(*cols)})
     joined = stacked.join(movie_genre_names(movie_genres, genres), "movie_id")
-    return joined.select("movie_id", "title", "popularity", "genre_name", "list_type").orderBy(
-        F.col("popularity").desc_nulls_last()
-    )
+    result = joined.select("movie_id", "title", "popularity", "genre_name", "list_type")
+    return _ordered(result, ordered, F.col("popularity").desc_nulls_last())

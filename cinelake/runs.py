@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cinelake.catalog import RawTables
-from cinelake.plans import marts
-from cinelake.plans.staging import Staging
+from cinelake.config import new_work_dir
+from cinelake.plans import analytics, build, exports, history, lists, marts, quality
+from cinelake.plans.staging import Staging, latest_date
 
 
 def _staging(spark: SparkSession, base_dir: str) -> Staging:
@@ -114,3 +115,186 @@ def mart_genre_by_decade(spark: SparkSession, base_dir: str) -> DataFrame:
 def mart_trending_now(spark: SparkSession, base_dir: str) -> DataFrame:
     s = _staging(spark, base_dir)
     return marts.mart_trending_now(s.trending, s.popular, s.movie_genres, s.genres)
+
+
+# Checks and the daily build
+
+
+def check_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.check_not_null(_staging(spark, base_dir))
+
+
+def check_unique(spark: SparkSession, base_dir: str) -> DataFrame:
+    s = _staging(spark, base_dir)
+    return quality.check_unique(s.tables.movie_details, s.tables.genre_list, [s.run_date])
+
+
+def check_range(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.check_range(_staging(spark, base_dir).movies)
+
+
+def details_validation_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    s = _staging(spark, base_dir)
+    stored, _ = quality.quarantine_details(s.details_snapshot, new_work_dir(spark, "quarantine"))
+    return stored
+
+
+def transform_build(spark: SparkSession, base_dir: str) -> DataFrame:
+    checks, _ = build.transform_build(_staging(spark, base_dir), new_work_dir(spark, "build"))
+    return checks
+
+
+# Catalogue analytics
+
+
+def genre_cooccurrence(spark: SparkSession, base_dir: str) -> DataFrame:
+    s = _staging(spark, base_dir)
+    return analytics.genre_cooccurrence(s.movie_genres, s.genres)
+
+
+def person_filmography(spark: SparkSession, base_dir: str) -> DataFrame:
+    s = _staging(spark, base_dir)
+    return analytics.person_filmography(s.movies, s.credits_cast, s.credits_crew)
+
+
+def namesake_people(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.namesake_people(RawTables(spark, base_dir).movie_credits)
+
+
+def director_actor_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    s = _staging(spark, base_dir)
+    return analytics.director_actor_pairs(s.credits_crew, s.credits_cast)
+
+
+def cast_gender_share_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    s = _staging(spark, base_dir)
+    return analytics.cast_gender_share_by_year(s.movies, s.credits_cast)
+
+
+def language_share_by_decade(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.language_share_by_decade(_staging(spark, base_dir).movies)
+
+
+def roi_percentiles_by_genre(spark: SparkSession, base_dir: str) -> DataFrame:
+    s = _staging(spark, base_dir)
+    return analytics.roi_percentiles_by_genre(marts.mart_movie_financials(s.movies), s.movie_genres, s.genres)
+
+
+def roi_by_budget_band(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.roi_by_budget_band(marts.mart_movie_financials(_staging(spark, base_dir).movies))
+
+
+def studio_revenue_share_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    s = _staging(spark, base_dir)
+    return analytics.studio_revenue_share_by_year(marts.mart_movie_financials(s.movies), s.movie_companies)
+
+
+def upcoming_release_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.upcoming_release_calendar(_staging(spark, base_dir).movies)
+
+
+def popularity_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    s = _staging(spark, base_dir)
+    return analytics.popularity_drift(s.details_snapshot, s.tables.movie_ids, s.run_date)
+
+
+def actor_performance_by_id(spark: SparkSession, base_dir: str) -> DataFrame:
+    s = _staging(spark, base_dir)
+    return analytics.actor_performance_by_id(s.movies, s.credits_cast)
+
+
+def genre_trend_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    s = _staging(spark, base_dir)
+    return analytics.genre_trend_by_year(s.movies, s.movie_genres, s.genres)
+
+
+def director_performance_min_votes(spark: SparkSession, base_dir: str) -> DataFrame:
+    s = _staging(spark, base_dir)
+    return marts.mart_director_performance(s.credits_crew, s.movies, min_votes=100)
+
+
+def seasonality_min_votes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return marts.mart_release_seasonality(_staging(spark, base_dir).movies, min_votes=100)
+
+
+def genre_by_decade_min_votes(spark: SparkSession, base_dir: str) -> DataFrame:
+    s = _staging(spark, base_dir)
+    return marts.mart_genre_by_decade(s.movies, s.movie_genres, s.genres, min_votes=100)
+
+
+def country_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    s = _staging(spark, base_dir)
+    return analytics.country_growth(marts.mart_country_performance(s.movies, s.movie_countries, ordered=False))
+
+
+def top_profit_per_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.top_profit_per_year(marts.mart_movie_financials(_staging(spark, base_dir).movies))
+
+
+def details_without_credits(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = RawTables(spark, base_dir)
+    return analytics.details_without_credits(t.movie_details, t.movie_credits)
+
+
+def unknown_genre_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    s = _staging(spark, base_dir)
+    return analytics.unknown_genre_ids(s.movie_genres, s.tables.list_entries, s.tables.genre_list)
+
+
+def enrichment_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    ids = RawTables(spark, base_dir).movie_ids
+    return analytics.enrichment_candidates(ids, latest_date(ids, "export_date"))
+
+
+# List analytics
+
+
+def list_daily_top(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lists.list_daily_top(RawTables(spark, base_dir).list_entries)
+
+
+def list_rank_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lists.list_rank_changes(RawTables(spark, base_dir).list_entries)
+
+
+def list_genre_mix_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = RawTables(spark, base_dir)
+    return lists.list_genre_mix_daily(t.list_entries, Staging(t, None).genres)
+
+
+def list_catalogue_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    s = _staging(spark, base_dir)
+    return lists.list_catalogue_coverage(s.tables.list_entries, s.movies)
+
+
+def list_duplicate_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lists.list_duplicate_report(RawTables(spark, base_dir).list_entries)
+
+
+def list_overlap_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lists.list_overlap_daily(RawTables(spark, base_dir).list_entries)
+
+
+def trending_streaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lists.trending_streaks(RawTables(spark, base_dir).list_entries)
+
+
+def trending_latest(spark: SparkSession, base_dir: str) -> DataFrame:
+    s = _staging(spark, base_dir)
+    return lists.trending_latest(s.trending, s.popular, s.movie_genres, s.genres)
+
+
+# Exports and history
+
+
+def export_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
+    return exports.export_completeness(RawTables(spark, base_dir).movie_ids)
+
+
+def details_history_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return history.details_history_versions(RawTables(spark, base_dir).movie_details)
+
+
+def changed_key_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    details = RawTables(spark, base_dir).movie_details
+    return history.changed_key_upsert(details, new_work_dir(spark, "catalogue"))
