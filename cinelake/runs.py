@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cinelake.catalog import RawTables
 from cinelake.config import new_work_dir
-from cinelake.plans import analytics, build, exports, history, lists, marts, quality
+from cinelake.plans import analytics, approx, build, exports, graphs, history, learning, lists, marts, quality
 from cinelake.plans.staging import Staging, latest_date
 
 
@@ -298,3 +298,60 @@ def details_history_versions(spark: SparkSession, base_dir: str) -> DataFrame:
 def changed_key_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     details = RawTables(spark, base_dir).movie_details
     return history.changed_key_upsert(details, new_work_dir(spark, "catalogue"))
+
+
+# Approximate summaries
+
+
+def approx_distinct_cast_by_genre(spark: SparkSession, base_dir: str) -> DataFrame:
+    s = _staging(spark, base_dir)
+    return approx.approx_distinct_cast_by_genre(s.credits_cast, s.movie_genres, s.genres)
+
+
+def approx_distinct_export_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_distinct_export_ids(RawTables(spark, base_dir).movie_ids)
+
+
+def approx_popularity_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_popularity_quantiles(RawTables(spark, base_dir).movie_ids)
+
+
+def approx_list_heavy_hitters(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_list_heavy_hitters(RawTables(spark, base_dir).list_entries)
+
+
+def title_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.title_near_duplicates(_staging(spark, base_dir).movies)
+
+
+# Networks
+
+
+def actor_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    return graphs.actor_components(_staging(spark, base_dir).credits_cast)
+
+
+def company_coproduction_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    return graphs.company_coproduction_components(_staging(spark, base_dir).movie_companies)
+
+
+def person_pagerank(spark: SparkSession, base_dir: str) -> DataFrame:
+    s = _staging(spark, base_dir)
+    return graphs.person_pagerank(s.credits_cast, s.credits_crew)
+
+
+# Learned models
+
+
+def revenue_regression(spark: SparkSession, base_dir: str) -> DataFrame:
+    s = _staging(spark, base_dir)
+    return learning.revenue_regression(s.movies, s.details_snapshot)
+
+
+def hit_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    s = _staging(spark, base_dir)
+    return learning.hit_classifier(s.movies, s.details_snapshot)
+
+
+def list_popularity_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    return learning.list_popularity_forecast(RawTables(spark, base_dir).list_entries)
