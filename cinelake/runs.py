@@ -8,11 +8,13 @@ are thin: the logic lives in :mod:`cinelake.plans` and takes DataFrames.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cinelake.catalog import RawTables
 from cinelake.config import new_work_dir
 from cinelake.plans import analytics, approx, build, exports, graphs, history, learning, lists, marts, quality
 from cinelake.plans.staging import Staging, latest_date
+from cinelake.sources import loads
 
 
 def _staging(spark: SparkSession, base_dir: str) -> Staging:
@@ -355,3 +357,12 @@ def hit_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def list_popularity_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     return learning.list_popularity_forecast(RawTables(spark, base_dir).list_entries)
+
+
+def idempotent_daily_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load every list day twice into a reloadable table; the second load changes nothing."""
+    entries = RawTables(spark, base_dir).list_entries
+    table = f"{new_work_dir(spark, 'reloadable')}/raw_lists"
+    loads.idempotent_daily_load(entries, table)
+    loaded = loads.idempotent_daily_load(entries, table)
+    return loaded.select("list_type", "ingest_date", "page", F.col("id").alias("movie_id"), "popularity", "fetched_at")
