@@ -3,9 +3,10 @@
 A co-credit graph (two people are linked when they share a title) is never
 materialized as person pairs: a title with n credits would emit n^2 pairs.  Both
 algorithms work on the incidence list instead, whose size is the number of credits,
-and pass values node -> link -> node in each round.  Lineage is cut every round with a
-reliable ``checkpoint()`` into the cluster's checkpoint folder, so a lost executor
-recomputes one round, not the whole loop.
+and pass values node -> link -> node in each round.  Each round is written as a table
+in a fresh folder under the cluster's shared folder and read back, which cuts the
+lineage (a lost executor recomputes one round, not the loop) and keeps every round's
+plan the same small size.
 """
 
 from __future__ import annotations
@@ -13,7 +14,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.config import ensure_checkpoint_dir
+from cinelake.config import new_work_dir
+
+
+class _Rounds:
+    """Writes each round's table to its own folder and reads it back."""
+
+    def __init__(self, spark, label: str):
+        self.spark = spark
+        self.root = new_work_dir(spark, label)
+        self.n = 0
+
+    def store(self, df: DataFrame) -> DataFrame:
+        self.n += 1
+        path = f"{self.root}/round={self.n}"
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
 
 
 def incidence(edges: DataFrame, node: str, link: str) -> DataFrame:
@@ -33,16 +49,17 @@ def bipartite_components(edges: DataFrame, node: str, link: str, max_rounds: int
     node the smallest label of its links; labels only decrease, and the loop stops when
     a round changes none.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    inc = incidence(edges, node, link).checkpoint()
-    labels = inc.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
+    rounds = _Rounds(edges.sparkSession, "components")
+    inc = rounds.store(incidence(edges, node, link))
+    labels = rounds.store(inc.select("node").distinct().withColumn("label", F.col("node")))
     for _ in range(max_rounds):
         link_label = inc.join(labels, "node").groupBy("link").agg(F.min("label").alias("label"))
         node_label = inc.join(link_label, "link").groupBy("node").agg(F.min("label").alias("new_label"))
-        step = labels.join(node_label, "node").select(
-            "node", F.least("label", "new_label").alias("label"), (F.col("new_label") < F.col("label")).alias("moved")
-        ).checkpoint()
+        step = rounds.store(
+            labels.join(node_label, "node").select(
+                "node", F.least("label", "new_label").alias("label"), (F.col("new_label") < F.col("label")).alias("moved")
+            )
+        )
         moved = step.where(F.col("moved")).limit(1).count()
         labels = step.select("node", "label")
         if moved == 0:
@@ -57,7 +74,7 @@ def bipartite_pagerank(
     node: str,
     link: str,
     damping: float = 0.85,
-    tolerance: float = 1e-9,
+    tolerance: float = 1e-5,
     max_rounds: int = 200,
 ) -> DataFrame:
     """PageRank of the nodes over the weighted co-link graph.
@@ -66,27 +83,28 @@ def bipartite_pagerank(
     x(u) = rank(u) / W(u), W(u) = sum of u's weights = sum over its links of (size - 1),
     the flow into v is  sum over links t of v of S(t) - deg(v) x(v),  S(t) being the sum
     of x over the nodes of t; nodes without weight spread their rank evenly.  Iterates
-    until the largest change of a rank falls below ``tolerance``.
+    until no rank changes by more than ``tolerance`` of its value in a round; the error
+    left is then below tolerance x damping / (1 - damping) of each rank.
     """
     spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
+    rounds = _Rounds(spark, "pagerank")
     inc = incidence(edges, node, link)
     sizes = inc.groupBy("link").agg(F.count(F.lit(1)).alias("size"))
-    inc = inc.join(sizes, "link").checkpoint()
-    nodes = inc.groupBy("node").agg(
-        F.count(F.lit(1)).alias("deg"), F.sum(F.col("size") - 1).alias("weight")
-    ).checkpoint()
+    inc = rounds.store(inc.join(sizes, "link"))
+    nodes = rounds.store(
+        inc.groupBy("node").agg(F.count(F.lit(1)).alias("deg"), F.sum(F.col("size") - 1).alias("weight"))
+    )
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], f"{node} bigint, rank double")
-    ranks = nodes.select("node", "deg", "weight", F.lit(1.0 / n).alias("rank")).checkpoint()
+    ranks = nodes.select("node", "deg", "weight", F.lit(1.0 / n).alias("rank"))
     teleport = (1.0 - damping) / n
+    dangling = ranks.where(F.col("weight") == 0).agg(F.sum("rank")).first()[0] or 0.0
     for _ in range(max_rounds):
         x = ranks.select("node", F.when(F.col("weight") > 0, F.col("rank") / F.col("weight")).otherwise(0.0).alias("x"))
-        dangling = ranks.where(F.col("weight") == 0).agg(F.sum("rank")).first()[0] or 0.0
         link_sum = inc.join(x, "node").groupBy("link").agg(F.sum("x").alias("s"))
         inflow = inc.join(link_sum, "link").groupBy("node").agg(F.sum("s").alias("s"))
-        updated = (
+        updated = rounds.store(
             ranks.join(inflow, "node", "left")
             .join(x, "node")
             .select(
@@ -100,10 +118,14 @@ def bipartite_pagerank(
                 ).alias("rank"),
                 F.col("rank").alias("old"),
             )
-            .checkpoint()
         )
-        change = updated.agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0]
+        # One small job per round: the largest relative change and the next dangling mass.
+        stats = updated.agg(
+            F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("change"),
+            F.sum(F.when(F.col("weight") == 0, F.col("rank")).otherwise(0.0)).alias("dangling"),
+        ).first()
         ranks = updated.drop("old")
-        if change is not None and change < tolerance:
+        dangling = stats["dangling"] or 0.0
+        if stats["change"] is not None and stats["change"] < tolerance:
             break
     return ranks.select(F.col("node").alias(node), "rank")
