@@ -4,7 +4,7 @@
 comparing every pair: each set gets a MinHash signature (computed with higher-order
 array functions, so it stays in the JVM), signatures are cut into bands, and only
 sets sharing a band bucket become candidates, whose exact Jaccard is then checked.
-Identical word sets are collapsed first, so repeated titles never flood one bucket.
+Identical word sets share one signature, so repeated titles never flood a bucket.
 """
 
 from __future__ import annotations
@@ -40,14 +40,16 @@ def minhash_lsh_pairs(
     candidate with probability ``1 - (1 - s**r)**b``: about 0.99 at 0.8 and 0.12 at 0.4
     for the defaults.  Every reported pair has its exact Jaccard.
     """
-    nonempty = items.where(F.size(words) > 0).select(key, F.array_sort(F.array_distinct(words)).alias("words"))
-    # Items with identical word sets are one group: their mutual Jaccard is 1.
-    groups = nonempty.groupBy("words").agg(F.collect_list(key).alias("members"))
-    groups = groups.withColumn("group_id", F.xxhash64("words"))
-    sig = groups.withColumn("sig", minhash_signature(F.col("words"), bands * rows_per_band))
+    nonempty = items.where(F.size(words) > 0).select(
+        F.col(key).alias("item"), F.array_sort(F.array_distinct(words)).alias("words")
+    )
+    # Items with identical word sets form one group (mutual Jaccard 1); only one
+    # signature per distinct set is computed and banded.
+    members = nonempty.select("item", F.xxhash64("words").alias("group_id"), "words")
+    sets = members.select("group_id", "words").dropDuplicates(["group_id"])
+    sig = sets.withColumn("sig", minhash_signature(F.col("words"), bands * rows_per_band))
     banded = sig.select(
         "group_id",
-        "words",
         F.posexplode(
             F.transform(
                 F.sequence(F.lit(0), F.lit(bands - 1)),
@@ -58,19 +60,27 @@ def minhash_lsh_pairs(
     a = banded.select(F.col("group_id").alias("ga"), "band", "bucket")
     b = banded.select(F.col("group_id").alias("gb"), "band", "bucket")
     candidates = a.join(b, ["band", "bucket"]).where(F.col("ga") < F.col("gb")).select("ga", "gb").distinct()
-    gw = groups.select("group_id", "words", "members")
-    scored = (
-        candidates.join(gw.select(F.col("group_id").alias("ga"), F.col("words").alias("wa"), F.col("members").alias("ma")), "ga")
-        .join(gw.select(F.col("group_id").alias("gb"), F.col("words").alias("wb"), F.col("members").alias("mb")), "gb")
+    similar = (
+        candidates.join(sets.select(F.col("group_id").alias("ga"), F.col("words").alias("wa")), "ga")
+        .join(sets.select(F.col("group_id").alias("gb"), F.col("words").alias("wb")), "gb")
         .withColumn("jaccard", jaccard(F.col("wa"), F.col("wb")))
         .where(F.col("jaccard") >= threshold)
+        .select("ga", "gb", "jaccard")
+    )
+    # Expand group pairs to item pairs with joins (a large group is split by adaptive
+    # skew handling rather than gathered into one row).
+    across = (
+        similar.join(members.select(F.col("group_id").alias("ga"), F.col("item").alias("x")), "ga")
+        .join(members.select(F.col("group_id").alias("gb"), F.col("item").alias("y")), "gb")
+        .select("x", "y", "jaccard")
     )
-    across = scored.select(F.explode("ma").alias("x"), "mb", "jaccard").select(
-        "x", F.explode("mb").alias("y"), "jaccard"
+    left = members.select("group_id", F.col("item").alias("x"), F.col("words").alias("w1"))
+    right = members.select("group_id", F.col("item").alias("y"), F.col("words").alias("w2"))
+    within = (
+        left.join(right, "group_id")
+        .where((F.col("x") < F.col("y")) & (F.col("w1") == F.col("w2")))
+        .select("x", "y", F.lit(1.0).alias("jaccard"))
     )
-    within = groups.where(F.size("members") > 1).select(
-        F.explode("members").alias("x"), "members"
-    ).select("x", F.explode("members").alias("y"), F.lit(1.0).alias("jaccard"))
     pairs = across.unionByName(within)
     return pairs.where(F.col("x") != F.col("y")).select(
         F.least("x", "y").alias(f"{key}_a"), F.greatest("x", "y").alias(f"{key}_b"), "jaccard"
