@@ -10,6 +10,7 @@ stored copy back rather than recomputing it.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -69,7 +70,7 @@ def _depends_on_failed(mart: str, failed: set[str]) -> bool:
 
 
 def transform_build(
-    staging: Staging, out_dir: str, as_of: dt.date = marts.DEFAULT_AS_OF
+    staging: Staging, out_dir: str, as_of: dt.date = marts.DEFAULT_AS_OF, parallel_writes: int = 4
 ) -> tuple[DataFrame, dict[str, bool]]:
     """Check the staging views, then write every mart whose inputs pass.
 
@@ -124,9 +125,15 @@ def transform_build(
         ),
     }
     built.setdefault("mart_movie_financials", False)
+    todo = {}
     for name, plan in plans.items():
         if _depends_on_failed(name, failed):
             built[name] = False
-            continue
-        write(name, plan())
+        else:
+            todo[name] = plan
+    # The marts are independent of each other: submit them as concurrent Spark jobs so
+    # small marts do not wait behind large ones.
+    with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+        for future in [pool.submit(lambda n=name, p=plan: write(n, p())) for name, plan in todo.items()]:
+            future.result()
     return checks, built
