@@ -46,6 +46,8 @@ def reference_sql(name: str) -> str:
     if name in STAGING_VIEWS:
         return body
     ctes = [f"{view} as (\n{_strip_comments(_text(view))}\n)" for view in SHARED_VIEWS if view != name]
+    if body.lower().startswith("with recursive "):
+        return "with recursive " + ",\n".join(ctes) + ",\n" + body[len("with recursive ") :]
     if body.lower().startswith("with "):
         return "with " + ",\n".join(ctes) + ",\n" + body[len("with ") :]
     return "with " + ",\n".join(ctes) + "\n" + body
