@@ -135,3 +135,11 @@ def decade_of(d: Column | str) -> Column:
 def recent_cutoff(as_of: dt.date, years: int = 5) -> Column:
     """``as_of`` minus whole calendar years (29 February maps to 28 February)."""
     return F.add_months(F.lit(as_of), -12 * years)
+
+
+def dated_key(d: Column | str, pattern: str = "yyyy_MM_dd", days_before: int = 0) -> Column:
+    """A date (optionally moved back by whole days) formatted for a landing name."""
+    c = _col(d)
+    if days_before:
+        c = F.date_sub(c, days_before)
+    return F.date_format(c, pattern)

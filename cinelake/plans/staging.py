@@ -198,6 +198,11 @@ class Staging:
     def popular(self) -> DataFrame:
         return stg_popular(self.tables.list_entries)
 
+    def register_views(self) -> None:
+        """Expose the nine views by model name (not stored; later SQL scans them by name)."""
+        for name, df in self.views().items():
+            df.createOrReplaceTempView(name)
+
     def views(self) -> dict[str, DataFrame]:
         """All nine views by model name."""
         return {

@@ -93,3 +93,40 @@ def test_restart_does_not_append_a_list_twice(spark, scratch_dir):
     final = loads.resumable_day_load(requests, _server(pages, []), day, landing, raw)
     counts = {r["list_type"]: r["count"] for r in final.groupBy("list_type").count().collect()}
     assert counts == {"trending": 4, "popular": 2}
+
+
+def test_export_ingest_lands_the_previous_day(spark, scratch_dir):
+    import gzip
+    import json
+
+    # Made-up export: two ids, one without a popularity, and a blank line.
+    path = os.path.join(scratch_dir, "movie_ids_07_03_2026.json.gz")
+    lines = [
+        json.dumps({"id": 1, "original_title": "A", "popularity": 12.5, "adult": False, "video": False}),
+        "",
+        json.dumps({"id": 2, "original_title": "B", "adult": False, "video": True}),
+    ]
+    with gzip.open(path, "wt", encoding="utf-8") as f:
+        f.write("\n".join(lines) + "\n")
+    landed = loads.export_ingest(spark, path, dt.date(2026, 7, 4), os.path.join(scratch_dir, "landing"))
+    rows = sorted((r["id"], r["popularity"], r["ingest_date"]) for r in landed.collect())
+    assert rows == [(1, 12.5, dt.date(2026, 7, 3)), (2, None, dt.date(2026, 7, 3))]
+
+
+def test_malformed_line_fails_the_load(spark, scratch_dir):
+    import pytest
+
+    # Made-up export with a broken line.
+    path = os.path.join(scratch_dir, "broken.json")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write('{"id": 1, "original_title": "A"}\n{"id": 2, "original_title": \n')
+    with pytest.raises(Exception):
+        loads.export_ingest(spark, path, dt.date(2026, 7, 4), os.path.join(scratch_dir, "landing")).collect()
+
+
+def test_staging_views_register_by_name(spark, sf0001):
+    from cinelake.catalog import RawTables
+    from cinelake.plans.staging import Staging
+
+    Staging.of(RawTables(spark, sf0001)).register_views()
+    assert spark.sql("select count(*) from stg_movie_genres").first()[0] > 0
