@@ -19,7 +19,6 @@ from cinelake.operators.ranking import rank_within, top_per_group
 from cinelake.plans.marts import (
     DEFAULT_AS_OF,
     actor_counts,
-    genre_dimension,
     movie_genre_names,
     well_voted_credits,
 )
