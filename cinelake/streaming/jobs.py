@@ -31,19 +31,23 @@ def hot_list_stream_counts(
     latest event time still count.  The distinct titles of a group are kept as a set,
     bounded by the list's page cap (50 pages of 20) times the fetches of a day.
     """
-    entries = _stream(spark, source, schema, files_per_batch).withColumn(
-        "event_time", F.col("fetched_at").cast("timestamp")
+    # The fetch day is the calendar date of the (zone-less) fetch time, independent of
+    # the session time zone; its start is the event time that the watermark tracks.
+    entries = (
+        _stream(spark, source, schema, files_per_batch)
+        .withColumn("fetch_day", F.to_date("fetched_at"))
+        .withColumn("event_time", F.col("fetch_day").cast("timestamp"))
     )
     counts = (
         entries.withWatermark("event_time", LATENESS)
-        .groupBy("list_type", F.window("event_time", "1 day").alias("day"))
+        .groupBy("list_type", "fetch_day", "event_time")
         .agg(
             F.count(F.lit(1)).alias("entries"),
             F.size(F.collect_set("id")).cast("bigint").alias("distinct_titles"),
             F.min("fetched_at").alias("first_fetch"),
             F.max("fetched_at").alias("last_fetch"),
         )
-        .select("list_type", F.to_date(F.col("day.start")).alias("fetch_day"), *HOT_COUNT_COLUMNS[2:])
+        .select(*HOT_COUNT_COLUMNS)
     )
     out = f"{work_dir}/counts"
     run_to_completion(
