@@ -1,12 +1,12 @@
-"""Graph algorithms on bipartite incidence lists (node, link), as iterated DataFrame joins.
+"""Graph algorithms as iterated DataFrame joins.
 
 A co-credit graph (two people are linked when they share a title) is never
 materialized as person pairs: a title with n credits would emit n^2 pairs.  Both
-algorithms work on the incidence list instead, whose size is the number of credits,
-and pass values node -> link -> node in each round.  Each round is written as a table
-in a fresh folder under the cluster's shared folder and read back, which cuts the
-lineage (a lost executor recomputes one round, not the loop) and keeps every round's
-plan the same small size.
+algorithms work on the incidence list instead, whose size is the number of credits.
+Each round is written as a table in a fresh folder under the cluster's shared folder and
+read back, which cuts the lineage (a lost executor recomputes one round, not the loop)
+and keeps every round's plan the same small size.  A round's files go once two later
+rounds exist.
 """
 
 from __future__ import annotations
@@ -26,10 +26,59 @@ class _Rounds:
         self.n = 0
 
     def store(self, df: DataFrame) -> DataFrame:
+        """A table that stays."""
         self.n += 1
-        path = f"{self.root}/round={self.n}"
+        return self._written(df, f"{self.root}/round={self.n}")
+
+    def replace(self, df: DataFrame) -> DataFrame:
+        """A table that replaces the last but one stored by this method."""
+        self.n += 1
+        step = self._written(df, f"{self.root}/step={self.n}")
+        self._remove(f"{self.root}/step={self.n - 2}")
+        return step
+
+    def _written(self, df: DataFrame, path: str) -> DataFrame:
         df.write.parquet(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def _remove(self, path: str) -> None:
+        old = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        old.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(old, True)
+
+
+def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """Components of an undirected graph: (node, component_id) for every node of an edge.
+
+    component_id is the smallest node of the component.  Alternates two steps until the
+    edges no longer change: each node hands its larger neighbours to its smallest one, then
+    hands over its smaller neighbours likewise.  The edges never outnumber the input's, and
+    the number of rounds grows with the logarithm of the graph, however long its chains.
+    Edges with a null end are ignored; a node linked only to itself is its own component.
+    """
+    rounds = _Rounds(edges.sparkSession, "components")
+    ends = edges.where(F.col(a).isNotNull() & F.col(b).isNotNull())
+    links = rounds.store(ends.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct())
+    alone = links.where(F.col("high") == F.col("low")).select("low")
+    links = links.where(F.col("high") > F.col("low"))
+    state = None
+    while True:
+        both = links.select("high", "low").union(links.select("low", "high")).toDF("node", "other")
+        least = both.groupBy("node").agg(F.least(F.min("other"), F.first("node")).alias("least"))
+        large = both.join(least, "node").where(F.col("other") > F.col("node")).select(F.col("other").alias("high"), F.col("least").alias("low"))
+        large = large.distinct()
+        least = large.groupBy("high").agg(F.min("low").alias("least"))
+        small = large.join(least, "high").select(
+            F.explode(F.array(F.struct("high", "least"), F.struct(F.col("low").alias("high"), "least"))).alias("e")
+        )
+        links = rounds.replace(small.select(F.col("e.high").alias("high"), F.col("e.least").alias("low")).where("high > low").distinct())
+        new = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("high", "low") % (1 << 40))).first()
+        if new == state:
+            break
+        state = new
+    nodes = links.select(F.col("high").alias("node"), F.col("low").alias("component_id"))
+    roots = links.select("low").union(alone).distinct()
+    own = roots.join(nodes.select("node"), F.col("low") == F.col("node"), "left_anti")
+    return nodes.union(own.select("low", "low"))
 
 
 def incidence(edges: DataFrame, node: str, link: str) -> DataFrame:
@@ -41,32 +90,15 @@ def incidence(edges: DataFrame, node: str, link: str) -> DataFrame:
     )
 
 
-def bipartite_components(edges: DataFrame, node: str, link: str, max_rounds: int = 100) -> DataFrame:
+def bipartite_components(edges: DataFrame, node: str, link: str) -> DataFrame:
     """Connected components of the nodes, two nodes being adjacent when they share a link.
 
-    Returns (node, component_id) with component_id the smallest node id of the
-    component.  Each round every link takes the smallest label of its nodes and every
-    node the smallest label of its links; labels only decrease, and the loop stops when
-    a round changes none.
+    Returns (node, component_id) with component_id the smallest node id of the component.
+    The nodes of a link are tied to the smallest of them, which joins them all.
     """
-    rounds = _Rounds(edges.sparkSession, "components")
-    inc = rounds.store(incidence(edges, node, link))
-    labels = rounds.store(inc.select("node").distinct().withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
-        link_label = inc.join(labels, "node").groupBy("link").agg(F.min("label").alias("label"))
-        node_label = inc.join(link_label, "link").groupBy("node").agg(F.min("label").alias("new_label"))
-        step = rounds.store(
-            labels.join(node_label, "node").select(
-                "node", F.least("label", "new_label").alias("label"), (F.col("new_label") < F.col("label")).alias("moved")
-            )
-        )
-        moved = step.where(F.col("moved")).limit(1).count()
-        labels = step.select("node", "label")
-        if moved == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select(F.col("node").alias(node), F.col("label").alias("component_id"))
+    inc = incidence(edges, node, link)
+    least = inc.groupBy("link").agg(F.min("node").alias("least"))
+    return connected_components(inc.join(least, "link"), "node", "least").withColumnRenamed("node", node)
 
 
 def bipartite_pagerank(
