@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from cinelake.llm import exchange as ex
-from cinelake.llm.words import Words, inside, lowest, mix, split_words, windows
+from cinelake.llm.words import Words, covered, inside, lowest, mix, split_words, windows
 
 WINDOW = 50
 _RUN = 8
@@ -175,10 +175,7 @@ def _repeated_words(found: _Windows, ids: np.ndarray, earlier: np.ndarray, n: in
     first[1:] = sorted_hash[1:] != sorted_hash[:-1]
     run = np.cumsum(first) - 1
     gone[order] |= sorted_id[first][run] < sorted_id
-    edges = np.zeros(len(found.words.start) + 1, np.int64)
-    np.add.at(edges, found.at[gone], 1)
-    np.add.at(edges, found.at[gone] + n, -1)
-    return np.cumsum(edges[:-1]) > 0
+    return covered(found.words, found.at[gone], n)
 
 
 def _cut(text: str, start: np.ndarray, stop: np.ndarray, gone: np.ndarray) -> str:

@@ -146,3 +146,19 @@ def inside(words: Words, n: int) -> np.ndarray:
         return np.zeros(0, bool)
     owner = words.owner()
     return owner[:total] == owner[n - 1 :]
+
+
+def covered(words: Words, at: np.ndarray, n: int) -> np.ndarray:
+    """Which words lie in the runs of n words that begin at the given words."""
+    edges = np.zeros(len(words.start) + 1, np.int64)
+    np.add.at(edges, at, 1)
+    np.add.at(edges, at + n, -1)
+    return np.cumsum(edges[:-1]) > 0
+
+
+def repeated(words: Words, n: int) -> np.ndarray:
+    """Which words lie in a run of n words that their text holds twice or more."""
+    at = np.flatnonzero(inside(words, n))
+    keys = mix(windows(words.hashes(), n)[at] + mix(words.owner()[at].astype(np.uint64)))
+    _, place, count = np.unique(keys, return_inverse=True, return_counts=True)
+    return covered(words, at[count[place] > 1], n)
