@@ -5,10 +5,12 @@ and a second one ranks them.  All coordinates of the signature use that second p
 shifted by one place each, so that a coordinate costs one more column of a table.  Bands of
 coordinates find candidates; exact Jaccard similarity on whole shingle sets decides.
 
-Exact copies are merged first.  The members of a bucket are not paired with each other:
-each is compared with the bucket's leader, linked documents are merged, and only buckets
-that still span several groups go on, without their leaders.  What a few such rounds leave
-is compared in full, so no two similar documents of a bucket stay apart.
+Exact copies are merged first.  The members of a bucket are then compared with its leader,
+the smallest id, and linked ones merged.  A leader's family, all documents that share a
+bucket with it, is compared in full only if it still spans several groups: in tiles of
+bounded size, as products of incidence matrices, of which only one link for each pair of
+groups comes out.  So no two similar documents of a bucket stay apart, and no list of all
+pairs is ever written.
 
 Two documents with similarity s share no band with probability (1 - s^ROWS)^BANDS: under
 one in a million at the default threshold of 0.85, less above it.
@@ -30,7 +32,7 @@ from cinelake.operators.graph import connected_components
 SHINGLE = 3
 SIMILARITY_PERCENT = 85
 BANDS, ROWS = 32, 6
-LEADER_ROUNDS = 4
+TILE_ROWS, TILE_SHINGLES = 1024, 1 << 21
 _UNIVERSE = 1 << 20
 _BLOCK = 1 << 13
 
@@ -103,6 +105,35 @@ def _sets(n: int):
     return sets
 
 
+def _compare(percent: int):
+    """Links between the different groups of a tile, one for each pair of groups."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        sets = table["shingles"].combine_chunks()
+        sets = pa.concat_arrays(sets.chunks) if isinstance(sets, pa.ChunkedArray) else sets
+        size = sets.value_lengths().to_numpy()
+        row = np.repeat(np.arange(len(size)), size)
+        _, column, found = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        several = found > 1  # a shingle of one document alone is in no intersection
+        column, row = (np.cumsum(several) - 1)[column[several[column]]], row[several[column]]
+        order = np.argsort(column, kind="stable")
+        column, row = column[order], row[order]
+        common = np.zeros((len(size), len(size)), np.float32)
+        for at in range(0, int(several.sum()), 2048):
+            part = slice(*np.searchsorted(column, [at, at + 2048]))
+            holds = np.zeros((len(size), 2048), np.float32)
+            holds[row[part], column[part] - at] = 1
+            common += holds @ holds.T
+        group = np.unique(table["group"].to_numpy(), return_inverse=True)[1]
+        near = common * 100 >= (size[:, None] + size - common) * percent
+        a, b = np.nonzero(near & (group[:, None] < group))
+        first = np.unique(group[a] * len(size) + group[b], return_index=True)[1]
+        ids = table["id"].combine_chunks()
+        return pa.table({"a": ids.take(pa.array(a[first])), "b": ids.take(pa.array(b[first]))})
+
+    return compare
+
+
 def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """Group the texts of ``docs`` (doc_id, text) that are linked by near-equal shingle sets.
 
@@ -137,41 +168,30 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int
     firsts = usable.groupBy(copies).agg(F.min("doc_id").alias("first"))
     different = usable.join(firsts, [*(usable[c] == firsts[c] for c in copies), usable["doc_id"] == firsts["first"]], "left_semi")
     banded = different.select(F.col("doc_id").alias("id"), usable["n_shingles"].alias("size"), F.explode("bands").alias("band")).distinct()
-    shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    open_rows = stored("buckets", banded.join(shared, "band").select("band", "id", "size"))
-    members = open_rows.select(F.col("id").alias("doc_id")).distinct()
+    leaders = banded.groupBy("band").agg(F.min(F.struct("id", "size")).alias("leader"), F.count(F.lit(1)).alias("members"))
+    led = banded.join(leaders.where("members > 1"), "band").where(F.col("id") != F.col("leader.id"))
+    families = stored("families", led.select("leader.id", "leader.size", "id", "size").distinct().toDF("a", "a_size", "b", "b_size"))
+    members = families.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = stored("sets", docs.join(members, "doc_id", "left_semi").mapInArrow(_sets(shingle), f"id {id_type}, shingles array<long>"))
     sets = sets.dropDuplicates(["id"])
 
-    def linked(pairs: DataFrame) -> DataFrame:
-        """The pairs (a, b) whose whole sets are similar enough."""
-        near = F.least("a_size", "b_size") * 100 >= F.greatest("a_size", "b_size") * percent
-        pairs = pairs.where(near).select("a", "b").distinct()
-        both = pairs.join(sets.toDF("a", "a_set"), "a").join(sets.toDF("b", "b_set"), "b")
-        common = F.size(F.array_intersect("a_set", "b_set"))
-        return both.where(common * 100 >= (F.size("a_set") + F.size("b_set") - common) * percent).select("a", "b")
-
-    links = None
-    for turn in range(LEADER_ROUNDS + 1):
-        if turn < LEADER_ROUNDS:
-            leader = F.min_by(F.struct("id", "size"), F.xxhash64("id", F.lit(turn)) if turn else F.col("id"))
-            leaders = open_rows.groupBy("band").agg(leader.alias("leader"))
-            led = open_rows.join(leaders, "band").where(F.col("id") != F.col("leader.id"))
-            pairs = led.select(F.col("leader.id").alias("a"), F.col("leader.size").alias("a_size"), F.col("id").alias("b"), F.col("size").alias("b_size"))
-        else:
-            left, right = (open_rows.toDF("band", *(f"{side}{c}" for c in ("", "_size", "_group"))) for side in "ab")
-            pairs = left.join(right, "band").where("a < b and a_group != b_group")
-        found = stored(f"links-{turn}", linked(pairs))
-        links = found if links is None else links.union(found)
-        groups = connected_components(links, "a", "b").toDF("id", "group")
-        if turn == LEADER_ROUNDS:
-            break
-        rest = led.select("band", "id", "size").join(groups, "id", "left")
-        rest = rest.select("band", "id", "size", F.coalesce("group", "id").alias("group"))
-        several = rest.groupBy("band").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x != y").select("band")
-        open_rows = stored(f"open-{turn}", rest.join(several, "band", "left_semi"))
-        if not open_rows.take(1):
-            break
+    similar = F.least("a_size", "b_size") * 100 >= F.greatest("a_size", "b_size") * percent
+    both = families.where(similar).join(sets.toDF("a", "a_set"), "a").join(sets.toDF("b", "b_set"), "b")
+    common = F.size(F.array_intersect("a_set", "b_set"))
+    links = stored("links", both.where(common * 100 >= (F.col("a_size") + F.col("b_size") - common) * percent).select("a", "b"))
+    groups = connected_components(links, "a", "b").toDF("id", "group")
+
+    rest = families.select("a", F.col("b").alias("id"), F.col("b_size").alias("size")).join(groups, "id", "left")
+    rest = stored("grouped", rest.select("a", "id", "size", F.coalesce("group", "id").alias("group")))
+    tiles = F.ceil(F.greatest(F.count(F.lit(1)) / TILE_ROWS, F.sum("size") / TILE_SHINGLES)).alias("tiles")
+    several = rest.groupBy("a").agg(tiles, F.min("group").alias("x"), F.max("group").alias("y")).where("x != y")
+    own = F.pmod(F.xxhash64("id"), F.col("tiles"))
+    rest = rest.join(several.select("a", "tiles"), "a").withColumn("own", own)
+    rest = rest.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
+    rest = rest.select("a", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "id", "group")
+    tiled = rest.join(sets, "id").groupBy("a", "low", "high")
+    more = stored("more-links", tiled.applyInArrow(_compare(percent), f"a {id_type}, b {id_type}"))
+    groups = connected_components(links.union(more), "a", "b").toDF("id", "group")
     groups = firsts.join(groups.withColumnRenamed("id", "first"), "first", "left")
     groups = groups.select(*copies, F.coalesce("group", "first").alias("component"))
     component = F.coalesce("component", "doc_id")
