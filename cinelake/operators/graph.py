@@ -136,7 +136,7 @@ def bipartite_pagerank(
         x = ranks.select("node", F.when(F.col("weight") > 0, F.col("rank") / F.col("weight")).otherwise(0.0).alias("x"))
         link_sum = inc.join(x, "node").groupBy("link").agg(F.sum("x").alias("s"))
         inflow = inc.join(link_sum, "link").groupBy("node").agg(F.sum("s").alias("s"))
-        updated = rounds.store(
+        updated = rounds.replace(
             ranks.join(inflow, "node", "left")
             .join(x, "node")
             .select(
@@ -160,4 +160,6 @@ def bipartite_pagerank(
         dangling = stats["dangling"] or 0.0
         if stats["change"] is not None and stats["change"] < tolerance:
             break
+    else:
+        raise RuntimeError(f"ranks still moved by {stats['change']:.2g} after {max_rounds} rounds")
     return ranks.select(F.col("node").alias(node), "rank")

@@ -81,7 +81,7 @@ def transform_build(
     spark = staging.tables.spark
     key_checks(staging).write.mode("overwrite").parquet(f"{out_dir}/checks")
     checks = spark.read.parquet(f"{out_dir}/checks")
-    failed = {r["model"] for r in checks.where(~F.col("passed")).select("model").distinct().collect()}
+    failed = {r["model"] for r in checks.where(~F.coalesce("passed", F.lit(False))).select("model").distinct().collect()}
 
     built: dict[str, bool] = {}
 

@@ -39,8 +39,8 @@ def _rows_of(model: str, column: str, null_rows: Column, rows: Column) -> Column
     return F.struct(
         F.lit(model).alias("model"),
         F.lit(column).alias("column_name"),
-        null_rows.cast("bigint").alias("null_rows"),
-        rows.cast("bigint").alias("rows"),
+        F.coalesce(null_rows.cast("bigint"), F.lit(0)).alias("null_rows"),  # a view without rows has no nulls
+        F.coalesce(rows.cast("bigint"), F.lit(0)).alias("rows"),
     )
 
 

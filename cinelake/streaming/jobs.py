@@ -1,7 +1,7 @@
 """Streaming jobs.  Each reads a folder of landed files as a stream (one file per
 micro-batch), keeps its state in the checkpoint folder, and writes through an
 idempotent sink; rerunning from the same checkpoint resumes without loss or
-duplicates.  Event-time state is bounded by a four-day watermark where groups close.
+duplicates.  Event-time state is bounded by a watermark of some days where groups close.
 """
 
 from __future__ import annotations
@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 from cinelake.plans.history import CATALOGUE_COLUMNS, catalogue_rows, upsert_run
 from cinelake.streaming.sinks import read_upsert_log, run_to_completion, upsert_log_writer
 
-LATENESS = "4 days"
+# Event times are cut to midnight, so a row four days and some hours late needs a fifth day.
+LATENESS = "5 days"
+# An entry's list day can trail its fetch by three days more.
+LIST_DAY_LATENESS = "8 days"
 
 
 def _stream(spark: SparkSession, source: str, schema, files_per_batch: int = 1, fmt: str = "parquet") -> DataFrame:
@@ -70,7 +73,7 @@ def hot_list_stream_dedup(
         "event_time", F.col("ingest_date").cast("timestamp")
     )
     first = (
-        entries.withWatermark("event_time", LATENESS)
+        entries.withWatermark("event_time", LIST_DAY_LATENESS)
         .groupBy("list_type", "ingest_date", "event_time", F.col("id").alias("movie_id"))
         .agg(
             F.min(

@@ -43,6 +43,24 @@ def test_source_stops_at_total_pages(spark):
     assert sum(a.count() for a in asked) == 3
 
 
+def test_using_the_rows_again_asks_for_no_page_again(spark):
+    pages = _pages(spark, total_pages=3, served_pages=3)
+    calls = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            calls.add(len(batch))
+            yield batch
+
+    def fetch_pages(requests):
+        asked = requests.coalesce(1).mapInPandas(counted, requests.schema)
+        return asked.join(pages, KEYS + ["page"]).select(*KEYS, "page", "results", "total_pages")
+
+    rows = paginated_list_source(pages.select(*KEYS).distinct(), KEYS, fetch_pages)
+    assert rows.count() == 6 and len(rows.collect()) == 6
+    assert calls.value == 3
+
+
 def test_source_caps_at_fifty_pages(spark):
     pages = _pages(spark, total_pages=500, served_pages=60)
     rows = paginated_list_source(pages.select(*KEYS).distinct(), KEYS, _server(pages, []))
@@ -69,6 +87,47 @@ def test_reload_replaces_the_day(spark, scratch_dir):
     assert all(r[1].hour == 11 for r in first)
 
 
+def test_loading_an_older_fetch_last_changes_nothing(spark, scratch_dir):
+    table = os.path.join(scratch_dir, "lists")
+    loads.idempotent_daily_load(_list_rows(spark, 11), table)
+    rows = loads.idempotent_daily_load(_list_rows(spark, 6), table)
+    assert sorted((r["id"], r["fetched_at"].hour) for r in rows.collect()) == [(1, 11), (2, 11)]
+
+
+def test_two_days_in_turn_load_each_day_once(spark, scratch_dir):
+    landing, raw = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "raw")
+    for day in (dt.date(2026, 7, 1), dt.date(2026, 7, 2)):
+        pages = _pages(spark, total_pages=1, served_pages=1, day=day)
+        rows = loads.daily_hot_load(pages.select(*KEYS).distinct(), _server(pages, []), landing, raw)
+    assert {r["ingest_date"].day: r["count"] for r in rows.groupBy("ingest_date").count().collect()} == {1: 2, 2: 2}
+
+
+def test_a_failing_list_does_not_stop_the_others(spark, scratch_dir):
+    import pytest
+
+    landing, raw = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "raw")
+    pages = _pages(spark, 1, 1).unionByName(_pages(spark, 1, 1, list_type="popular"))
+    serve = _server(pages, [])
+
+    def fetch_pages(requests):
+        broken = F.when(F.col("list_type") == "trending", F.raise_error(F.lit("broken page"))).otherwise(F.col("page"))
+        return serve(requests.withColumn("page", broken.cast("bigint")))
+
+    with pytest.raises(Exception, match="broken page"):
+        loads.daily_hot_load(pages.select(*KEYS).distinct(), fetch_pages, landing, raw)
+    assert {r["list_type"] for r in loads.read_raw_lists(spark, raw).collect()} == {"popular"}
+
+
+def test_a_list_published_late_is_loaded_on_restart(spark, scratch_dir):
+    day = dt.date(2026, 7, 1)
+    landing, raw = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "raw")
+    early, both = _pages(spark, 1, 1), _pages(spark, 1, 1).unionByName(_pages(spark, 1, 1, list_type="popular"))
+    requests = both.select(*KEYS).distinct()
+    assert loads.resumable_day_load(requests, _server(early, []), day, landing, raw).count() == 2
+    rows = loads.resumable_day_load(requests, _server(both, []), day, landing, raw)
+    assert {r["list_type"]: r["count"] for r in rows.groupBy("list_type").count().collect()} == {"trending": 2, "popular": 2}
+
+
 def test_append_keeps_every_load(spark, scratch_dir):
     table = os.path.join(scratch_dir, "raw_trending")
     day = _list_rows(spark, 6)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cinelake import runs
 from cinelake.catalog import RawTables
-from cinelake.operators.graph import bipartite_components, bipartite_pagerank
+from cinelake.operators.graph import bipartite_components, bipartite_pagerank, connected_components
 from cinelake.plans import build, marts
 from cinelake.plans.staging import Staging
 from tests.conftest import data_root
@@ -224,3 +224,9 @@ def test_upcoming_calendar_counts(spark, sf001):
     rows = runs.upcoming_release_calendar(spark, sf001).collect()
     assert all(r["titles"] == sum(r["by_status"].values()) for r in rows)
     assert all(r["month"] > dt.date(2026, 6, 1) for r in rows)
+
+
+def test_a_chain_of_a_thousand_links_is_one_component(spark):
+    chain = spark.range(1000).selectExpr("id as a", "id + 1 as b")
+    found = connected_components(chain, "a", "b").collect()
+    assert len(found) == 1001 and {r["component_id"] for r in found} == {0}
