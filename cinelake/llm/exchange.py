@@ -30,13 +30,6 @@ def chunks(size: int, chunk_bytes: int = CHUNK_BYTES) -> int:
     return max(1, math.ceil(size / chunk_bytes))
 
 
-def free_name(wanted: str, taken: list[str]) -> str:
-    """The wanted column name, with underscores added until it is free."""
-    while wanted.lower() in {t.lower() for t in taken}:
-        wanted += "_"
-    return wanted
-
-
 def slice_bits(size: int) -> int:
     """How many leading bits of a key name its slice."""
     return max(2, math.ceil(math.log2(max(1, size / SLICE_BYTES))))

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cinelake.llm.columns import carried
 from cinelake.llm.words import bounded, repeated, split_words
 
 PASSAGE_WORDS = 64
@@ -158,11 +159,12 @@ def quality_scores(docs: DataFrame, model: AttentionModel) -> DataFrame:
     A column named score is replaced.  A null or empty text is scored as one passage without
     words.  Repeated rows get the same score.  An empty table gives an empty result.
     """
-    kept = [f for f in docs.schema.fields if f.name != "score"]
+    docs, fields, names = carried(docs, ("score",))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):
             scores = pa.array(model.score(*passages(batch["text"])))
-            yield pa.RecordBatch.from_arrays([*(batch[f.name] for f in kept), scores], [*(f.name for f in kept), "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, scores], [*batch.schema.names, "score"])
 
-    return docs.select(*[f"`{f.name}`" for f in kept]).mapInArrow(score, T.StructType([*kept, T.StructField("score", T.DoubleType())]))
+    schema = T.StructType([*fields, T.StructField("score", T.DoubleType())])
+    return docs.mapInArrow(score, schema).toDF(*names, "score")

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from cinelake.llm import exchange as ex
+from cinelake.llm.columns import carried
 from cinelake.llm.words import Words, covered, inside, lowest, mix, split_words, windows
 
 WINDOW = 50
@@ -225,12 +226,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, chunk_bytes:
     """
     size = ex.text_size(docs) + 1
     n, bits = ex.chunks(size, chunk_bytes), ex.slice_bits(size)
-    kept = [f for f in docs.schema.fields if f.name not in ("n_words", "n_removed")]
-    chunk = ex.free_name("chunk", docs.columns)
-    groups = docs.select(ex.dealt("doc_id", n).alias(chunk), *[f"`{f.name}`" for f in kept]).groupBy(chunk)
+    docs, fields, names = carried(docs, ("n_words", "n_removed"))
+    groups = docs.select(ex.dealt("doc_id", n).alias("chunk"), *docs.columns).groupBy("chunk")
     sketch = groups.applyInArrow(_sketch(window, bits), _SKETCH)
     repeated = sketch.groupBy("sketch", "slice").applyInArrow(_merge_sketches, _REPEATED)
     asked = groups.cogroup(repeated.groupBy("chunk")).applyInArrow(_ask(window, bits), _ASKED)
     earlier = asked.groupBy("slice").applyInArrow(_group, _EARLIER)
-    schema = T.StructType([*kept, T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
-    return groups.cogroup(earlier.groupBy("chunk")).applyInArrow(_remove(window, schema.names), schema)
+    schema = T.StructType([*fields, T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
+    return groups.cogroup(earlier.groupBy("chunk")).applyInArrow(_remove(window, schema.names), schema).toDF(*names, "n_words", "n_removed")

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cinelake.config import new_work_dir
+from cinelake.llm.columns import carried
 from cinelake.llm.words import bounded
 
 # Given names by (script, gender); honorifics tell the gender where a name alone does not.
@@ -232,16 +233,13 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     moved = moved.groupBy("doc_id").agg(F.collect_set(F.struct("kind", "entity", "new")).alias("redrawn"))
     moved = stored("redrawn", moved)
 
-    kept = [f for f in docs.schema.fields if f.name != "n_replaced"]
-    extra = "redrawn"
-    while extra in docs.columns:
-        extra += "_"
-    schema = T.StructType([*kept, T.StructField("n_replaced", T.LongType())])
+    docs, fields, names = carried(docs, ("n_replaced",))
+    schema = T.StructType([*fields, T.StructField("n_replaced", T.LongType())])
 
     def change(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):
             texts, counts = [], np.zeros(batch.num_rows, np.int64)
-            for i, (text, redrawn) in enumerate(zip(batch["text"].to_pylist(), batch[extra].to_pylist(), strict=True)):
+            for i, (text, redrawn) in enumerate(zip(batch["text"].to_pylist(), batch["redrawn"].to_pylist(), strict=True)):
                 known = {(r["kind"], r["entity"]): r["new"] for r in redrawn or ()}
                 if text:
                     text, counts[i] = replace_entities(text, lambda k, e, known=known: known.get((k, e)) or surrogate(k, e, key))
@@ -249,5 +247,4 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
             changed = {"text": pa.array(texts, pa.string()), "n_replaced": pa.array(counts)}
             yield pa.RecordBatch.from_arrays([changed[n] if n in changed else batch[n] for n in schema.names], schema.names)
 
-    rows = docs.select(*[f"`{f.name}`" for f in kept])
-    return rows.join(moved.withColumnRenamed("redrawn", extra), "doc_id", "left").mapInArrow(change, schema)
+    return docs.join(moved, "doc_id", "left").mapInArrow(change, schema).toDF(*names, "n_replaced")

@@ -23,6 +23,7 @@ from cinelake.llm.words import Words, bounded, inside, repeated, split_words, wi
 BUCKET_BITS = 16
 TRUSTED_ROWS = 50_000
 THRESHOLD = -0.15
+PRIOR_GRAMS = 10_000
 _PARTS = 16
 _SYMBOLS = np.zeros(256, np.int64)
 _SYMBOLS[list(b"#*$%&|<>")] = 1
@@ -117,8 +118,9 @@ def resembling_trusted(docs: DataFrame, trusted: DataFrame, threshold: float = T
     totals = np.zeros((2, 1 << BUCKET_BITS))
     if parts:
         totals = np.concatenate([np.frombuffer(p["counts"], np.int64).reshape(2, -1) for p in parts], axis=1).astype(float)
-    smooth = totals + 0.5
-    ratios = np.log(smooth[1] / smooth[1].sum()) - np.log(smooth[0] / smooth[0].sum()) if totals[1].any() else np.zeros(len(smooth[0]))
+    # The trusted counts are smoothed towards the corpus, so that few of them say little.
+    corpus = (totals[0] + 1e-3) / (totals[0] + 1e-3).sum()
+    ratios = np.log((totals[1] + PRIOR_GRAMS * corpus) / (totals[1].sum() + PRIOR_GRAMS) / corpus)
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.mapInArrow(
         _judge(ratios, threshold),
