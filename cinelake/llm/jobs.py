@@ -13,6 +13,7 @@ import os
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from cinelake.llm import (
     interpolation,
@@ -77,7 +78,7 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return text_rules.resembling_trusted(_table(spark, folder, "documents"), trusted)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _words_digest(texts: pd.Series) -> pd.Series:
     """SHA-256 of a text's words, joined by single spaces."""
     return texts.map(lambda t: hashlib.sha256(b" ".join((t or "").encode().split())).hexdigest())
@@ -90,7 +91,7 @@ def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", _words_digest("text").alias("kept_sha256"))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _ids_digest(ids: pd.Series) -> pd.Series:
     """SHA-256 of token ids as little-endian 32-bit integers."""
     return ids.map(lambda i: hashlib.sha256(i.astype("<u4").tobytes()).hexdigest())
