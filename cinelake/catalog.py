@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLE_NAMES = ("movie_ids", "movie_details", "movie_credits", "genre_list", "list_entries")
+TABLE_NAMES = ("movie_ids", "movie_details", "movie_credits", "genre_list", "list_entries", "enrichment_requests")
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -22,7 +22,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class RawTables:
-    """Lazy handles on the five raw tables of one folder."""
+    """Lazy handles on the six raw tables of one folder."""
 
     spark: SparkSession
     base_dir: str
@@ -43,6 +43,10 @@ class RawTables:
     def genre_list(self) -> DataFrame:
         return read_table(self.spark, self.base_dir, "genre_list")
 
+    @property
+    def enrichment_requests(self) -> DataFrame:
+        return read_table(self.spark, self.base_dir, "enrichment_requests")
+
     @property
     def list_entries(self) -> DataFrame:
         return read_table(self.spark, self.base_dir, "list_entries")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cinelake.catalog import RawTables
 from cinelake.config import new_work_dir
-from cinelake.plans import analytics, approx, build, exports, graphs, history, learning, lists, marts, quality
+from cinelake.plans import analytics, approx, build, exports, follow_up, graphs, history, learning, lists, marts, quality
 from cinelake.plans.staging import Staging, latest_date
 from cinelake.sources import loads
 
@@ -366,3 +366,15 @@ def idempotent_daily_load(spark: SparkSession, base_dir: str) -> DataFrame:
     loads.idempotent_daily_load(entries, table)
     loaded = loads.idempotent_daily_load(entries, table)
     return loaded.select("list_type", "ingest_date", "page", F.col("id").alias("movie_id"), "popularity", "fetched_at")
+
+
+# Follow-up reports
+
+
+def enrichment_failure_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = RawTables(spark, base_dir)
+    return follow_up.enrichment_failure_report(t.enrichment_requests, t.movie_details, t.movie_credits)
+
+
+def in_theaters_now(spark: SparkSession, base_dir: str) -> DataFrame:
+    return follow_up.in_theaters_now(RawTables(spark, base_dir).list_entries, _staging(spark, base_dir).movies)

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("movie_ids", "movie_details", "movie_credits", "genre_list", "list_entries")
+TABLES = ("movie_ids", "movie_details", "movie_credits", "genre_list", "list_entries", "enrichment_requests")
 
 
 def duckdb_result(base_dir: str, sql: str) -> pd.DataFrame:
