@@ -11,13 +11,14 @@ shuffled.
 from __future__ import annotations
 
 import heapq
+import json
 import os
-import re
 import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
@@ -29,34 +30,40 @@ QUADRATIC = 4096
 BATCH_BYTES = 16 << 20
 END_ID = 1
 _TRIES = 8
-_CACHED_UNITS = 300_000
-# White space and the word after it: no byte-level token spans two of these.
-_UNITS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
+# How byte-level BPE splits a text, as published with its vocabulary.
+_PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 
 class _Tokens:
-    """Token ids by a tokenizer file, remembering the ids of frequent words."""
+    """Token ids by a tokenizer file of the byte-level BPE kind.
+
+    tiktoken gives the same ids as tokenizers in a third of the time, but gives up on runs
+    of about a million white-space characters; tokenizers encodes those texts.
+    """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
-        self.rules = Tokenizer.from_file(path)
-        self.rules.no_truncation()
-        self.rules.no_padding()
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit integers."""
-        units = [_UNITS.findall(t or "") for t in texts]
-        wanted = set().union(*units)
-        new = [u for u in wanted if u not in self.known]
-        if len(self.known) + len(new) > _CACHED_UNITS:
-            self.known.clear()
-            new = list(wanted)
-        for at in range(0, len(new), 20_000):
-            part = new[at : at + 20_000]
-            for unit, code in zip(part, self.rules.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                self.known[unit] = np.array(code.ids, "<u4").tobytes()
-        return [b"".join([self.known[u] for u in us]) for us in units]
+        with open(path, encoding="utf-8") as file:
+            rules = json.load(file)
+        self.rules = json.dumps(rules | {"truncation": None, "padding": None})
+        vocab, special = rules["model"]["vocab"], {t["content"]: t["id"] for t in rules["added_tokens"]}
+        merged = [vocab["".join(m.split(" ") if isinstance(m, str) else m)] for m in rules["model"]["merges"]]
+        if merged != sorted(merged):
+            raise ValueError("token ids must ascend in the order of the merges")
+        # Vocabularies write bytes that do not print as the characters from U+0100 on.
+        printed = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+        other = sorted({*range(0x100)} - {*printed})
+        byte = {chr(b): b for b in printed} | {chr(0x100 + i): b for i, b in enumerate(other)}
+        ranks = {bytes(byte[c] for c in token): i for token, i in vocab.items() if token not in special}
+        self.fast = tiktoken.Encoding("packing", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+
+    def encode(self, text: str | None) -> bytes:
+        """The ids of a text as little-endian 32-bit integers."""
+        try:
+            ids = self.fast.encode(text or "", allowed_special="all")
+        except ValueError:
+            ids = Tokenizer.from_str(self.rules).encode(text, add_special_tokens=False).ids
+        return np.array(ids, "<u4").tobytes()
 
 
 def pack(sizes: list[int], capacity: int = SEQUENCE_TOKENS) -> list[tuple[int, int, int, int, int]]:
@@ -108,7 +115,7 @@ def packed(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS
         next_id = TaskContext.get().partitionId() << 33
         for batch in bounded(batches, most=BATCH_BYTES):
             tokens = tokens or _Tokens(tokenizer_path)
-            codes = [c + end for c in tokens.encode(batch["text"].to_pylist())]
+            codes = [tokens.encode(t) + end for t in batch["text"].to_pylist()]
             sizes = [len(c) // 4 for c in codes]
             doc, start, length, sequence, offset = np.array(pack(sizes, capacity), np.int64).T
             parts = [codes[d][4 * s : 4 * (s + n)] for d, s, n in zip(doc.tolist(), start.tolist(), length.tolist(), strict=True)]

@@ -24,6 +24,7 @@ from tokenizers import Tokenizer
 from cinelake.llm.words import bounded
 
 _CACHED_WORDS = 400_000
+_JOINED_WORDS = 100
 _GONE, _EDGE = -2, -1
 
 
@@ -104,6 +105,12 @@ class Encoder:
         self.vocab, self.suffix = model["vocab"], model.get("end_of_word_suffix") or ""
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
         self.index = PairIndex(self.vocab, merges)
+        # The symbol of each character within a word and at its end; the last entry stands for all others.
+        letters = {ord(c): c for c in self.vocab if len(c) == 1}
+        self.inner = np.full(max(letters, default=0) + 2, -1, np.int64)
+        self.final = self.inner.copy()
+        for code, c in letters.items():
+            self.inner[code], self.final[code] = self.vocab[c], self.vocab.get(c + self.suffix, -1)
         self.special = {t["content"]: t["id"] for t in rules["added_tokens"]}
         self.split = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else re.compile("(?!)()")
         names = self.vocab | self.special
@@ -122,23 +129,41 @@ class Encoder:
                 out += [p for p, _ in self.rules.pre_tokenizer.pre_tokenize_str(self.rules.normalizer.normalize_str(part))]
         return out
 
+    def _all_pieces(self, words: list[str]) -> list[list[str | int]]:
+        """The pieces of each word; plain words are split many at a time, as one text."""
+        out: list[list[str | int]] = [[] for _ in words]
+        plain = []
+        for i, word in enumerate(words):
+            if "<" in word or word.split() != [word]:  # special tokens, or white space beyond ASCII
+                out[i] = self._pieces(word)
+            else:
+                plain.append(i)
+        for at in range(0, len(plain), _JOINED_WORDS):
+            part = plain[at : at + _JOINED_WORDS]
+            text = self.rules.normalizer.normalize_str(" ".join([words[i] for i in part]))
+            found = self.rules.pre_tokenizer.pre_tokenize_str(text)
+            ends = np.cumsum([len(w) + 1 for w in text.split(" ")])
+            places = np.searchsorted(ends, [a for _, (a, _) in found], side="right")
+            for place, (piece, _) in zip(places.tolist(), found, strict=True):
+                out[part[place]].append(piece)
+        return out
+
     def learn(self, words: set[bytes]) -> None:
         """Encode the words that are not known yet, all together."""
         new = [w for w in words if w not in self.words]
         if len(self.words) + len(new) > _CACHED_WORDS:
-            self.words.clear()
-            new = list(words)
-        pieces = [self._pieces(w.decode()) for w in new]
+            self.words = {w: self.words[w] for w in words if w in self.words}
+        pieces = self._all_pieces([w.decode() for w in new])
         strings = list({p for ps in pieces for p in ps if isinstance(p, str)})
-        symbols, sizes = [], []
-        for s in strings:
-            ids = [self.vocab.get(c) for c in s[:-1]] + [self.vocab.get(s[-1] + self.suffix)]
-            ids = [i for i in ids if i is not None]
-            symbols += ids
-            sizes.append(len(ids))
-        sizes = np.array(sizes, np.int64)
+        characters = np.frombuffer("".join(strings).encode("utf-32-le"), "<u4")
+        ends = np.cumsum([len(s) for s in strings], dtype=np.int64)
+        known = np.minimum(characters, self.inner.size - 1)
+        symbols = self.inner[known]
+        symbols[ends - 1] = self.final[known[ends - 1]]
+        there = symbols >= 0  # the tokenizer drops what its vocabulary lacks
+        sizes = np.diff(np.concatenate([[0], np.cumsum(there)])[np.append(0, ends)])
         full = sizes > 0
-        ids, counts = self.index.merge(np.array(symbols, np.int64), sizes[full])
+        ids, counts = self.index.merge(symbols[there], sizes[full])
         sizes[full] = counts
         ends = np.cumsum(sizes)
         spans = dict(zip(strings, zip((ends - sizes).tolist(), ends.tolist(), strict=True), strict=True))
