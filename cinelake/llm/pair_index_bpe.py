@@ -23,7 +23,8 @@ from tokenizers import Tokenizer
 
 from cinelake.llm.words import bounded
 
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 250_000
+_BATCH_BYTES = 4 << 20
 _JOINED_WORDS = 100
 _GONE, _EDGE = -2, -1
 
@@ -203,7 +204,7 @@ def encoded(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for batch in bounded(batches):
+        for batch in bounded(batches, most=_BATCH_BYTES):
             encoder = encoder or Encoder(tokenizer_path)
             codes, decoded = zip(*encoder.encode(batch["text"].to_pylist()), strict=True)
             ends = np.concatenate([[0], np.cumsum([len(c) // 4 for c in codes])]).astype(np.int32)
