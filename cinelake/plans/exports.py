@@ -11,54 +11,52 @@ from cinelake.functions import safe_ratio
 def export_completeness(movie_ids: DataFrame) -> DataFrame:
     """Each export against the previous one present: size, repeats, gaps and churn.
 
-    Ids are reduced to distinct (export_date, id) once; new and dropped ids come from
-    anti-joins of that set against itself shifted by one export, so no per-id state is
-    gathered in one place.
+    Lines are reduced to distinct rows, and these to one row per export and id, which
+    knows the exports before and after that hold the id.  All else is computed from
+    counts of these steps, a few rows per export.  A null id is never the same as another.
     """
-    stats = movie_ids.groupBy("export_date").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_distinct("id").alias("distinct_ids"),
-        F.count_if(F.col("popularity").isNull()).alias("missing_popularity"),
-    )
-    whole_rows = (
-        movie_ids.groupBy(*movie_ids.columns).agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("export_date").agg(F.count(F.lit(1)).alias("distinct_rows"))
-    )
-    # The export calendar: one row per export day, so it is small and broadcast.
-    calendar = stats.select(
-        "export_date",
-        F.lag("export_date").over(Window.orderBy("export_date")).alias("prev_date"),
-        F.lag("distinct_ids").over(Window.orderBy("export_date")).alias("prev_ids"),
-    )
-    ids = movie_ids.select("export_date", "id").distinct()
-    steps = F.broadcast(calendar.where(F.col("prev_date").isNotNull()).select("export_date", "prev_date"))
-    current = ids.join(steps, "export_date")
-    new_ids = (
-        current.join(
-            ids.select(F.col("export_date").alias("prev_date"), "id"), ["prev_date", "id"], "left_anti"
+    per_id = (
+        movie_ids.where(F.col("export_date").isNotNull())
+        .groupBy(*movie_ids.columns).agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("export_date", "id").agg(
+            F.sum("n").alias("lines"),
+            F.count(F.lit(1)).alias("distinct_rows"),
+            F.sum(F.when(F.col("popularity").isNull(), F.col("n")).otherwise(0)).alias("missing"),
         )
-        .groupBy("export_date").agg(F.count(F.lit(1)).alias("new_ids"))
     )
-    previous = ids.select(F.col("export_date").alias("prev_date"), "id").join(steps, "prev_date")
-    dropped_ids = (
-        previous.join(ids, ["export_date", "id"], "left_anti")
-        .groupBy("export_date").agg(F.count(F.lit(1)).alias("dropped_ids"))
+    by_id, known, day = Window.partitionBy("id").orderBy("export_date"), F.col("id").isNotNull(), F.unix_date("export_date")
+    steps = (
+        per_id.withColumn("day", day)
+        .withColumn("seen", F.when(known, F.lag("day").over(by_id)))
+        .withColumn("seen_next", F.when(known, F.lead("day").over(by_id)))
+        .groupBy("export_date", "day", "seen", "seen_next").agg(
+            F.count(F.lit(1)).alias("keys"),
+            F.count("id").alias("ids"),
+            *(F.sum(c).alias(c) for c in ("lines", "distinct_rows", "missing")),
+        )
     )
-    first = F.col("prev_date").isNull()
-    return (
-        stats.join(whole_rows, "export_date")
-        .join(calendar, "export_date")
-        .join(new_ids, "export_date", "left")
-        .join(dropped_ids, "export_date", "left")
-        .select(
-            "export_date",
-            "lines",
-            "distinct_ids",
-            (F.col("lines") - F.col("distinct_rows")).alias("repeated_lines"),
-            "missing_popularity",
-            F.when(first, F.lit(None)).otherwise(F.coalesce("new_ids", F.lit(0))).cast("bigint").alias("new_ids"),
-            F.when(first, F.lit(None)).otherwise(F.coalesce("dropped_ids", F.lit(0))).cast("bigint").alias("dropped_ids"),
-            safe_ratio("distinct_ids", "prev_ids").alias("ratio_to_previous"),
+    in_order = Window.orderBy("day")
+    previous = F.max("day").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
+    following = F.min("day").over(in_order.rangeBetween(1, Window.unboundedFollowing))
+    exports = (
+        steps.withColumn("previous", previous).withColumn("following", following)
+        .groupBy("export_date", "day").agg(
+            F.sum("lines").alias("lines"),
+            F.sum("ids").alias("distinct_ids"),
+            (F.sum("lines") - F.sum("distinct_rows")).alias("repeated_lines"),
+            F.sum("missing").alias("missing_popularity"),
+            F.sum(F.when(F.col("seen").eqNullSafe(F.col("previous")), 0).otherwise(F.col("keys"))).alias("new"),
+            F.sum(F.when(F.col("seen_next").eqNullSafe(F.col("following")), 0).otherwise(F.col("keys"))).alias("lost"),
+            F.max("previous").alias("previous"),
         )
-        .orderBy("export_date")
     )
+    return exports.select(
+        "export_date",
+        "lines",
+        "distinct_ids",
+        "repeated_lines",
+        "missing_popularity",
+        F.when(F.col("previous").isNotNull(), F.col("new")).alias("new_ids"),
+        F.lag("lost").over(in_order).alias("dropped_ids"),
+        safe_ratio(F.col("distinct_ids"), F.lag("distinct_ids").over(in_order)).alias("ratio_to_previous"),
+    ).orderBy("export_date")
