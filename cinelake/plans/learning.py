@@ -113,12 +113,12 @@ def hit_classifier(movies: DataFrame, details_snapshot: DataFrame) -> DataFrame:
 
 
 def list_popularity_forecast(list_entries: DataFrame) -> DataFrame:
-    """Next-day popularity of every title on every list, from its own recent history.
+    """Popularity on the day after the newest load of every title listed on that newest day.
 
     Daily series per (list, title) are the best popularity of each listed day.  A linear
     model on log popularity learns tomorrow's value from the last three listed values
     and the gap since the previous listing, trained on all consecutive day pairs; it
-    then scores each series' latest day, forecasting the day after.
+    then scores the newest loaded day.  Titles that left a list before it get no forecast.
     """
     daily = best_entry_per_title(list_entries)
     by_series = Window.partitionBy("list_type", "movie_id").orderBy("ingest_date")
@@ -133,12 +133,12 @@ def list_popularity_forecast(list_entries: DataFrame) -> DataFrame:
         ).cast("double").alias("gap"),
         F.lead(lp, 1).over(by_series).alias("next_value"),
         F.datediff(F.lead("ingest_date", 1).over(by_series), "ingest_date").alias("next_gap"),
-        F.row_number().over(by_series.orderBy(F.col("ingest_date").desc())).alias("from_end"),
     )
     assembler = VectorAssembler(inputCols=["lag0", "lag1", "lag2", "gap"], outputCol="features")
     train = assembler.transform(feats.where((F.col("next_gap") == 1) & F.col("next_value").isNotNull()))
     model = LinearRegression(featuresCol="features", labelCol="next_value", regParam=0.01).fit(train)
-    latest = assembler.transform(feats.where(F.col("from_end") == 1))
+    newest = list_entries.agg(F.max("ingest_date")).first()[0]
+    latest = assembler.transform(feats.where(F.col("ingest_date") == F.lit(newest)))
     return model.transform(latest).select(
         "list_type",
         "movie_id",

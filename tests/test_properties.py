@@ -17,6 +17,8 @@ from cinelake import runs
 from cinelake.catalog import RawTables
 from cinelake.operators.graph import bipartite_components, bipartite_pagerank, connected_components
 from cinelake.plans import build, marts
+from cinelake.plans.learning import list_popularity_forecast
+from cinelake.plans.lists import best_entry_per_title
 from cinelake.plans.staging import Staging
 from tests.conftest import data_root
 from tests.support import duckdb_result
@@ -194,14 +196,30 @@ def test_models_beat_their_baselines(spark):
     assert all(0.0 <= r["score"] <= 1.0 and r["predicted_hit"] == (r["score"] >= 0.5) for r in scored)
 
 
-def test_forecast_covers_every_series(spark, sf001):
-    forecast = runs.list_popularity_forecast(spark, sf001)
-    series = RawTables(spark, sf001).list_entries.where(F.col("popularity").isNotNull()).select("list_type", "id").distinct()
-    assert forecast.count() == series.count()
-    assert forecast.where(F.col("forecast_date") != F.date_add("last_date", 1)).count() == 0
+def test_forecast_is_for_the_day_after_the_newest_load(spark, sf001):
+    forecast, entries = runs.list_popularity_forecast(spark, sf001), RawTables(spark, sf001).list_entries
+    newest = entries.agg(F.max("ingest_date")).first()[0]
+    listed = entries.where((F.col("ingest_date") == F.lit(newest)) & F.col("popularity").isNotNull()).select("list_type", "id").distinct()
+    assert forecast.count() == listed.count() > 0
+    assert {r[0] for r in forecast.select("forecast_date").distinct().collect()} == {newest + dt.timedelta(days=1)}
     assert forecast.where(F.col("predicted_popularity") < 0).count() == 0
 
 
+def test_forecasts_of_held_out_days_are_no_worse_than_the_last_value(spark):
+    entries = RawTables(spark, os.path.join(data_root(), "sf0.1")).list_entries
+    newest = entries.agg(F.max("ingest_date")).first()[0]
+    titles = error = naive = 0
+    for back in range(3):
+        day = F.lit(newest - dt.timedelta(days=back))
+        forecast = list_popularity_forecast(entries.where(F.col("ingest_date") < day))
+        actual = best_entry_per_title(entries.where(F.col("ingest_date") == day)).select("list_type", "movie_id", "popularity")
+        squares = [F.sum((F.log1p(c) - F.log1p("popularity")) ** 2) for c in ("predicted_popularity", "last_popularity")]
+        found = forecast.join(actual, ["list_type", "movie_id"]).agg(F.count("*"), *squares).first()
+        titles, error, naive = titles + found[0], error + found[1], naive + found[2]
+    assert titles > 100
+    assert error <= naive
+
+
 def test_failed_check_skips_dependent_marts(spark, sf0001, scratch_dir):
     tables = RawTables(spark, sf0001)
     details = tables.movie_details
