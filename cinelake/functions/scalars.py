@@ -137,9 +137,6 @@ def recent_cutoff(as_of: dt.date, years: int = 5) -> Column:
     return F.add_months(F.lit(as_of), -12 * years)
 
 
-def dated_key(d: Column | str, pattern: str = "yyyy_MM_dd", days_before: int = 0) -> Column:
-    """A date (optionally moved back by whole days) formatted for a landing name."""
-    c = _col(d)
-    if days_before:
-        c = F.date_sub(c, days_before)
-    return F.date_format(c, pattern)
+def dated_key(day: dt.date, pattern: str = "%Y_%m_%d") -> str:
+    """A date as it stands in the name of a daily file."""
+    return day.strftime(pattern)

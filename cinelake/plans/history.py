@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinelake.functions import parse_iso_date
@@ -86,34 +85,31 @@ def details_history_versions(movie_details: DataFrame) -> DataFrame:
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
-def current_catalogue_path(spark, root: str) -> str | None:
-    """Location of the published catalogue version under ``root``, if any."""
-    try:
-        return spark.read.text(f"{root}/_current").first()[0]
-    except AnalysisException:
-        return None
+def newest_version(spark: SparkSession, root: str) -> str | None:
+    """The newest catalogue version under ``root`` that was written whole, if any."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/version=*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    return max((f.getPath().getParent().toString() for f in found or []), default=None)
 
 
 def changed_key_upsert(movie_details: DataFrame, root: str) -> DataFrame:
     """Apply every enrichment run in date order, each upserting the catalogue by title id.
 
-    Each merge is written to a new version folder under ``root`` (never over the version
-    it reads); only after the write succeeds is the one-line ``_current`` pointer moved
-    to it.  A rerun starts from the published version.
+    Each merge is written to a new version folder under ``root``, never over the version it
+    reads.  A version counts once it is complete, so a rerun after a crash starts from the
+    last whole one.
     """
     spark = movie_details.sparkSession
     run_dates = [r[0] for r in movie_details.select("ingest_date").distinct().orderBy("ingest_date").collect()]
-    current_path = current_catalogue_path(spark, root)
-    current = spark.read.parquet(current_path) if current_path else None
+    path = newest_version(spark, root)
+    current = spark.read.parquet(path) if path else None
+    done = current.agg(F.max("ingest_date")).first()[0] if path else None
     for run_date in run_dates:
+        if done is not None and done >= run_date:
+            continue
         run_rows = catalogue_rows(movie_details.where(F.col("ingest_date") == F.lit(run_date)))
-        if current is not None:
-            already = current.agg(F.max("ingest_date")).first()[0]
-            if already is not None and already >= run_date:
-                continue
         path = f"{root}/version={run_date.isoformat()}"
         upsert_run(current, run_rows).write.mode("overwrite").parquet(path)
-        spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("overwrite").text(f"{root}/_current")
         current = spark.read.parquet(path)
     if current is None:
         raise ValueError("no enrichment runs to merge")

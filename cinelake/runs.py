@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cinelake.catalog import RawTables
 from cinelake.config import new_work_dir
-from cinelake.plans import analytics, approx, build, exports, follow_up, graphs, history, learning, lists, marts, quality
+from cinelake.plans import analytics, approx, build, exports, follow_up, graphs, history, learning, lists, marts, profile, quality, upkeep
 from cinelake.plans.staging import Staging, latest_date
 from cinelake.sources import loads
 
@@ -378,3 +378,20 @@ def enrichment_failure_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def in_theaters_now(spark: SparkSession, base_dir: str) -> DataFrame:
     return follow_up.in_theaters_now(RawTables(spark, base_dir).list_entries, _staging(spark, base_dir).movies)
+
+
+# Catalogue upkeep
+
+
+def hot_fields_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = RawTables(spark, base_dir)
+    return upkeep.hot_fields_refresh(t.movie_details, t.list_entries, new_work_dir(spark, "refreshed"))
+
+
+def withdrawn_titles_removal(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = RawTables(spark, base_dir)
+    return upkeep.withdrawn_titles_removal(t.movie_details, t.movie_ids, new_work_dir(spark, "withdrawn"))
+
+
+def staging_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profile.staging_profile(_staging(spark, base_dir))

@@ -167,20 +167,34 @@ def test_export_ingest_lands_the_previous_day(spark, scratch_dir):
     ]
     with gzip.open(path, "wt", encoding="utf-8") as f:
         f.write("\n".join(lines) + "\n")
-    landed = loads.export_ingest(spark, path, dt.date(2026, 7, 4), os.path.join(scratch_dir, "landing"))
-    rows = sorted((r["id"], r["popularity"], r["ingest_date"]) for r in landed.collect())
+    landing = os.path.join(scratch_dir, "landing")
+    loads.export_ingest(spark, scratch_dir, dt.date(2026, 7, 4), landing)
+    landed = loads.export_ingest(spark, scratch_dir, dt.date(2026, 7, 4), landing)
+    rows = sorted((r["id"], r["popularity"], r["export_date"]) for r in landed.collect())
     assert rows == [(1, 12.5, dt.date(2026, 7, 3)), (2, None, dt.date(2026, 7, 3))]
+    assert spark.read.text(f"{landing}/movie_ids_2026_07_03.json").count() == 3
+
+
+def test_missing_export_lands_nothing(spark, scratch_dir):
+    import pytest
+
+    landing = os.path.join(scratch_dir, "landing")
+    with pytest.raises(Exception, match="movie_ids_07_03_2026"):
+        loads.export_ingest(spark, scratch_dir, dt.date(2026, 7, 4), landing)
+    assert not os.path.exists(landing)
 
 
 def test_malformed_line_fails_the_load(spark, scratch_dir):
+    import gzip
+
     import pytest
 
     # Made-up export with a broken line.
-    path = os.path.join(scratch_dir, "broken.json")
-    with open(path, "w", encoding="utf-8") as f:
+    path = os.path.join(scratch_dir, "movie_ids_07_03_2026.json.gz")
+    with gzip.open(path, "wt", encoding="utf-8") as f:
         f.write('{"id": 1, "original_title": "A"}\n{"id": 2, "original_title": \n')
     with pytest.raises(Exception):
-        loads.export_ingest(spark, path, dt.date(2026, 7, 4), os.path.join(scratch_dir, "landing")).collect()
+        loads.export_ingest(spark, scratch_dir, dt.date(2026, 7, 4), os.path.join(scratch_dir, "landing")).collect()
 
 
 def test_staging_views_register_by_name(spark, sf0001):
