@@ -194,38 +194,39 @@ def roi_by_budget_band(financials: DataFrame) -> DataFrame:
 def studio_revenue_share_by_year(financials: DataFrame, movie_companies: DataFrame) -> DataFrame:
     """Each company's share of its year's box office over financed, dated titles.
 
-    Repeated company elements on one title count once; each co-producer gets the
-    title's whole revenue, so a year's shares may sum above 1.
+    A year's box office includes titles that list no company.  Repeated company elements on
+    one title count once; each co-producer gets the title's whole revenue, so a year's
+    shares may sum above 1.  A company has one name in all years.
     """
     dated = financials.where(F.col("release_date").isNotNull()).select(
         "movie_id", year_of("release_date").alias("release_year"), "revenue"
     )
     credited = movie_companies.groupBy("company_id", "movie_id").agg(F.min("company_name").alias("company_name"))
-    joined = dated.join(credited, "movie_id")
-    year_revenue = (
-        joined.select("release_year", "movie_id", "revenue").distinct()
-        .groupBy("release_year").agg(F.sum("revenue").alias("year_revenue"))
-    )
-    per_company = joined.groupBy("release_year", "company_id").agg(
+    year_revenue = dated.groupBy("release_year").agg(F.sum("revenue").alias("year_revenue"))
+    per_company = dated.join(credited, "movie_id").groupBy("release_year", "company_id").agg(
         F.min("company_name").alias("company_name"), F.sum("revenue").alias("revenue")
     )
-    return per_company.join(year_revenue, "release_year").select(
+    name = F.min("company_name").over(Window.partitionBy("company_id"))
+    return per_company.withColumn("company_name", name).join(year_revenue, "release_year").select(
         "release_year", "company_id", "company_name", "revenue",
         safe_ratio("revenue", "year_revenue").alias("share"),
     )
 
 
 def upcoming_release_calendar(movies: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Unreleased titles dated after ``as_of``, per release month, with a count per status."""
-    upcoming = movies.where(
-        (F.col("release_date") > F.lit(as_of)) & ~F.col("status").isin("Released", "Canceled")
-    )
-    per_status = upcoming.groupBy(F.trunc("release_date", "month").alias("month"), "status").agg(
-        F.count(F.lit(1)).alias("n")
+    """Unreleased titles dated after ``as_of``, per release month, with a count per status.
+
+    Titles without a status count in the month's total only.
+    """
+    over = F.coalesce(F.col("status").isin("Released", "Canceled"), F.lit(False))
+    per_status = (
+        movies.where((F.col("release_date") > F.lit(as_of)) & ~over)
+        .groupBy(F.trunc("release_date", "month").alias("month"), "status")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
+    named = F.when(F.col("status").isNotNull(), F.struct("status", "n"))
     return per_status.groupBy("month").agg(
-        F.sum("n").cast("bigint").alias("titles"),
-        F.map_from_entries(F.collect_list(F.struct("status", "n"))).alias("by_status"),
+        F.sum("n").cast("bigint").alias("titles"), F.map_from_entries(F.collect_list(named)).alias("by_status")
     )
 
 
