@@ -91,17 +91,15 @@ def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", _words_digest("text").alias("kept_sha256"))
 
 
-@F.pandas_udf(StringType())
-def _ids_digest(ids: pd.Series) -> pd.Series:
-    """SHA-256 of token ids as little-endian 32-bit integers."""
-    return ids.map(lambda i: hashlib.sha256(i.astype("<u4").tobytes()).hexdigest())
-
-
 def encoding_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's token ids and of what they decode to."""
-    done = pair_index_bpe.encoded(_table(spark, folder, "documents"), tokenizer("word_bpe_49k.json"))
-    size, decoded = F.size("ids").cast("long"), F.sha2(F.col("decoded").cast("binary"), 256)
-    return done.select("doc_id", size.alias("n_tokens"), _ids_digest("ids").alias("ids_sha256"), decoded.alias("decoded_sha256"))
+    done = pair_index_bpe.encoded(_table(spark, folder, "documents"), tokenizer("word_bpe_49k.json"), packed=True)
+    return done.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

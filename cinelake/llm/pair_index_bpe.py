@@ -101,7 +101,9 @@ class Encoder:
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             rules = json.load(file)
-        self.rules = Tokenizer.from_str(json.dumps(rules | {"truncation": None, "padding": None}))
+        # The library only normalizes and splits text here, so it gets no vocabulary.
+        plain = {"truncation": None, "padding": None, "added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
+        self.rules = Tokenizer.from_str(json.dumps(rules | plain))
         model = rules["model"]
         self.vocab, self.suffix = model["vocab"], model.get("end_of_word_suffix") or ""
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
@@ -190,13 +192,14 @@ class Encoder:
             yield b"".join([c for c, _ in found]), b" ".join([t for _, t in found if t])
 
 
-def encoded(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+def encoded(docs: DataFrame, tokenizer_path: str, packed: bool = False) -> DataFrame:
     """Encode every text of ``docs`` (doc_id, text) and decode it again.
 
     ``tokenizer_path`` is a tokenizer file that every executor can read, of the BPE kind with
     word ends.  Returns for each row doc_id, ids (array of int) and decoded (the tokens'
     strings joined by spaces, special ones included).  Strings of special tokens in a text
-    become these tokens.
+    become these tokens.  With ``packed``, ids is one binary value of little-endian 32-bit
+    integers, which Spark can store or hash as it is.
 
     Null and empty texts have no ids and decode to an empty text.  Repeated rows are encoded
     alike.  An empty table gives an empty result.  Further columns are ignored.
@@ -207,10 +210,13 @@ def encoded(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         for batch in bounded(batches, most=_BATCH_BYTES):
             encoder = encoder or Encoder(tokenizer_path)
             codes, decoded = zip(*encoder.encode(batch["text"].to_pylist()), strict=True)
-            ends = np.concatenate([[0], np.cumsum([len(c) // 4 for c in codes])]).astype(np.int32)
-            ids = pa.array(np.frombuffer(b"".join(codes), "<u4").astype(np.int32))
-            columns = [batch["doc_id"], pa.ListArray.from_arrays(pa.array(ends), ids), pa.array(decoded, pa.binary()).cast(pa.string())]
+            if packed:
+                ids = pa.array(codes, pa.binary())
+            else:
+                ends = np.concatenate([[0], np.cumsum([len(c) // 4 for c in codes])]).astype(np.int32)
+                ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(codes), "<u4").astype(np.int32)))
+            columns = [batch["doc_id"], ids, pa.array(decoded, pa.binary()).cast(pa.string())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "decoded"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {id_type}, ids array<int>, decoded string")
+    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {id_type}, ids {'binary' if packed else 'array<int>'}, decoded string")

@@ -194,7 +194,9 @@ def test_encoding_equals_the_library(docs, empty):
     library = Tokenizer.from_file(path)
     library.no_truncation()
     library.no_padding()
+    packed = {r["doc_id"]: bytes(r["ids"]) for r in pair_index_bpe.encoded(docs, path, packed=True).collect()}
     for r in pair_index_bpe.encoded(docs, path).collect():
+        assert packed[r["doc_id"]] == np.array(r["ids"], "<u4").tobytes()
         ids = library.encode(_texts()[r["doc_id"]] or "", add_special_tokens=False).ids
         assert r["ids"] == ids and r["decoded"] == library.decode(ids, skip_special_tokens=False)
     assert pair_index_bpe.encoded(empty, path).count() == 0
