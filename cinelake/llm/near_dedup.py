@@ -12,8 +12,9 @@ bounded size, as products of incidence matrices, of which only one link for each
 groups comes out.  So no two similar documents of a bucket stay apart, and no list of all
 pairs is ever written.
 
-Two documents with similarity s share no band with probability (1 - s^ROWS)^BANDS: under
-one in a million at the default threshold of 0.85, less above it.
+Two documents with similarity s share no band with probability (1 - s^rows)^bands.  The
+rows of a band follow from the threshold, so that this is under ``MISSED`` at the threshold
+and less above it.
 """
 
 from __future__ import annotations
@@ -31,7 +32,8 @@ from cinelake.operators.graph import connected_components
 
 SHINGLE = 3
 SIMILARITY_PERCENT = 85
-BANDS, ROWS = 32, 6
+COORDINATES = 192
+MISSED = 1e-6
 TILE_ROWS, TILE_SHINGLES = 1024, 1 << 21
 _UNIVERSE = 1 << 20
 _BLOCK = 1 << 13
@@ -70,17 +72,23 @@ class _Signer:
         return out
 
 
-def _signatures(n: int):
+def band_shape(percent: int) -> tuple[int, int]:
+    """How many bands of how many coordinates find the pairs of at least this similarity."""
+    rows = next((r for r in range(8, 1, -1) if (1 - (percent / 100) ** r) ** (COORDINATES // r) < MISSED), 1)
+    return COORDINATES // rows, rows
+
+
+def _signatures(n: int, bands: int, rows: int):
     def signatures(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        signer = _Signer(BANDS * ROWS)
-        powers = mix(np.arange(1, ROWS + 1, dtype=np.uint64)) | np.uint64(1)
-        band = mix(np.arange(BANDS, dtype=np.uint64))
+        signer = _Signer(bands * rows)
+        powers = mix(np.arange(1, rows + 1, dtype=np.uint64)) | np.uint64(1)
+        band = mix(np.arange(bands, dtype=np.uint64))
         for batch in bounded(batches):
             sets = _shingles(batch["text"], n)
             full = np.array([len(s) > 0 for s in sets], bool)
-            signed = signer.sign([s for s in sets if len(s)]).reshape(-1, BANDS, ROWS).astype(np.uint64)
+            signed = signer.sign([s for s in sets if len(s)]).reshape(-1, bands, rows).astype(np.uint64)
             keys = mix((signed * powers).sum(axis=2) + band).view(np.int64)
-            ends = np.concatenate([[0], np.cumsum(full * BANDS)]).astype(np.int32)
+            ends = np.concatenate([[0], np.cumsum(full * bands)]).astype(np.int32)
             marks = [np.array([f(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64) for f in (mix, np.square)]
             yield pa.RecordBatch.from_arrays(
                 [
@@ -159,7 +167,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int
     signed = stored(
         "signatures",
         docs.mapInArrow(
-            _signatures(shingle),
+            _signatures(shingle, *band_shape(percent)),
             f"doc_id {id_type}, n_shingles long, mark long, other_mark long, bands array<long>",
         ),
     )

@@ -24,8 +24,8 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    groups = near_dedup.near_duplicate_groups(docs)
+    """One document of each group of near duplicates, also where one has a fifth more text."""
+    groups = near_dedup.near_duplicate_groups(docs, shingle=5, percent=80)
     return docs.join(groups.where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 

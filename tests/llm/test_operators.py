@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from cinelake.llm import (
     interpolation,
     language_labels,
@@ -140,6 +141,13 @@ def test_near_duplicates(spark, docs, empty):
     assert {r["doc_id"]: (r["component_id"], r["kept"]) for r in rows} == {i: (c, i == c) for i, c in least.items()}
 
 
+def test_pipeline_drops_a_copy_with_a_fifth_more_text(spark):
+    base = [f"w{i}" for i in range(200)]
+    texts = {1: " ".join(base), 2: " ".join([*base, *(f"more{i}" for i in range(40))]), 3: " ".join([*base, *(f"much{i}" for i in range(80))])}
+    assert {r["doc_id"] for r in corpus_pipeline.one_of_each(spark, _frame(spark, texts).select("doc_id", "text"), "").collect()} == {1, 3}
+    assert near_dedup.band_shape(85) == (32, 6) and near_dedup.band_shape(80) == (38, 5)
+
+
 def test_text_rules(docs, empty):
     rows = {r["doc_id"]: r for r in text_rules.resembling_trusted(docs, docs.where("doc_id = 1")).collect()}
     assert rows[4]["n_words"] == 0 and rows[4]["base_failed"] and not rows[4]["kept"]
