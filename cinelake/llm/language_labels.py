@@ -1,7 +1,7 @@
 """Tell the language of every word of a text, and so of texts that switch languages.
 
 A linear-chain conditional random field labels the words.  A word's evidence comes from its
-beginnings and endings of up to three bytes, its byte trigrams and the word itself as a
+beginnings and endings of up to three bytes, all its byte trigrams and the word itself as a
 lexicon entry, all hashed into one table of learned weights; learned transitions say how
 readily one language follows another.  Forward-backward gives each word's probabilities,
 and a text's language is the one with the highest mean.
@@ -9,13 +9,15 @@ and a text's language is the one with the highest mean.
 Documents have one label each, so training sequences are spliced from snippets of several
 documents, which teaches the transitions too.  Training uses a bounded sample of documents
 (``SAMPLE_ROWS``), chosen by the hash of their ids; prediction covers all words of all texts,
-in chains of ``CHAIN`` words.
+in chains of ``CHAIN`` words.  Scripts without spaces make words of whole sentences; a run of
+more than ``LONGEST`` bytes counts as several words, so that it weighs as much as its length.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,31 +28,71 @@ from cinelake.llm.words import Words, bounded, mix, split_words
 
 UNKNOWN = "und"
 CHAIN = 128
+LONGEST = 24
 SAMPLE_ROWS = 2_000
 _TABLE_BITS = 16
 _SNIPPET = 16
 _ROUNDS = 3
-_HEAD = 10
 _LATIN = re.compile("[A-Za-z]")
 _BLOCK = 1 << 15
 
 
-def _features(words: Words) -> np.ndarray:
-    """Table rows of each word's features: affixes, trigrams and the whole word."""
+def _cut(words: Words) -> Words:
+    """The words with those longer than ``LONGEST`` bytes cut into several, between characters."""
+    parts = -(-(words.stop - words.start) // LONGEST)
+    first = np.concatenate([[0], np.cumsum(parts)])
+    start = np.repeat(words.start, parts) + (np.arange(first[-1]) - np.repeat(first[:-1], parts)) * LONGEST
+    for _ in range(3):
+        start = start - ((words.data[start] & 0xC0) == 0x80)
+    stop = np.append(start[1:], 0)
+    stop[first[1:] - 1] = words.stop
+    return Words(words.data, words.offsets, start, stop, first[words.first])
+
+
+@dataclass
+class _Features:
+    """Table rows of words' features: affixes and the whole word, and the trigrams between.
+
+    ``first[i]`` is the index of word i's first trigram.
+    """
+
+    fixed: np.ndarray
+    trigrams: np.ndarray
+    first: np.ndarray
+
+    def owner(self) -> np.ndarray:
+        """The word each trigram belongs to."""
+        return np.repeat(np.arange(len(self.fixed)), np.diff(self.first))
+
+    def of(self, index: np.ndarray) -> _Features:
+        """The features of the given words."""
+        size = np.diff(self.first)[index]
+        first = np.concatenate([[0], np.cumsum(size)])
+        place = np.arange(first[-1]) + np.repeat(self.first[index] - first[:-1], size)
+        return _Features(self.fixed[index], self.trigrams[place], first)
+
+
+def _row(keys: np.ndarray) -> np.ndarray:
+    return (mix(keys) >> np.uint64(64 - _TABLE_BITS)).astype(np.int32)
+
+
+def _features(words: Words) -> _Features:
     data = np.append(words.data, np.zeros(1, np.uint8)).astype(np.uint64)
     upper = (data >= ord("A")) & (data <= ord("Z"))
     data[upper] += np.uint64(32)
     size = words.stop - words.start
-    at = [np.where(i < size, data[np.minimum(words.start + i, len(words.data))], 0) for i in range(_HEAD)]
+    at = [np.where(i < size, data[np.minimum(words.start + i, len(words.data))], 0) for i in range(3)]
     end = [np.where(i < size, data[np.maximum(words.stop - 1 - i, 0)], 0) for i in range(3)]
     byte = np.uint64(8)
     kinds = [at[0], at[0] | at[1] << byte, at[0] | at[1] << byte | at[2] << np.uint64(16)]
     kinds += [end[0], end[0] | end[1] << byte, end[0] | end[1] << byte | end[2] << np.uint64(16)]
-    keys = [k | np.uint64((i + 1) << 32) for i, k in enumerate(kinds)]
-    trigrams = [at[i] | at[i + 1] << byte | at[i + 2] << np.uint64(16) | np.uint64(9 << 32) for i in range(1, _HEAD - 2)]
-    keys += [np.where(size > i + 3, t, 0) for i, t in enumerate(trigrams)]
-    keys = [(mix(k) >> np.uint64(64 - _TABLE_BITS)).astype(np.int32) for k in keys]
-    return np.stack([*keys, (words.hashes(fold=True) >> np.uint64(64 - _TABLE_BITS)).astype(np.int32)], 1)
+    fixed = [_row(k | np.uint64((i + 1) << 32)) for i, k in enumerate(kinds)]
+    fixed.append((words.hashes(fold=True) >> np.uint64(64 - _TABLE_BITS)).astype(np.int32))
+    inner = np.maximum(size - 4, 0)  # the first and the last trigram are affixes
+    first = np.concatenate([[0], np.cumsum(inner)])
+    place = np.arange(first[-1]) + np.repeat(words.start + 1 - first[:-1], inner)
+    trigrams = data[place] | data[place + 1] << byte | data[place + 2] << np.uint64(16) | np.uint64(9 << 32)
+    return _Features(np.stack(fixed, 1), _row(trigrams), first)
 
 
 def marginals(evidence: np.ndarray, transitions: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -87,15 +129,18 @@ class WordLabeller:
         self.weights = np.zeros((1 << _TABLE_BITS, len(languages)), np.float32)
         self.transitions = np.zeros((len(languages),) * 2)
 
-    def _evidence(self, features: np.ndarray) -> np.ndarray:
-        out = np.empty((len(features), len(self.languages)), np.float32)
-        for at in range(0, len(features), _BLOCK):
-            out[at : at + _BLOCK] = self.weights[features[at : at + _BLOCK]].sum(1)
+    def _evidence(self, features: _Features) -> np.ndarray:
+        out = np.empty((len(features.fixed), len(self.languages)), np.float32)
+        for at in range(0, len(out), _BLOCK):
+            out[at : at + _BLOCK] = self.weights[features.fixed[at : at + _BLOCK]].sum(1)
+        owner = features.owner()
+        for k in range(len(self.languages)):
+            out[:, k] += np.bincount(owner, self.weights[:, k][features.trigrams], len(out))
         return out
 
     def fit(self, texts: list[str], labels: list[str]) -> WordLabeller:
         """Learn from texts of one language each, by gradient steps on spliced chains."""
-        words = split_words(pa.array(texts, pa.string()))
+        words = _cut(split_words(pa.array(texts, pa.string())))
         features = _features(words)
         truth = np.repeat([self.languages.index(x) for x in labels], words.counts)
         whole = len(truth) // _SNIPPET
@@ -110,12 +155,14 @@ class WordLabeller:
                 part = part[: len(part) - len(part) % 8] if len(part) >= 8 else part
                 chains = 1 if len(part) < 8 else len(part) // 8
                 place = (part[:, None] * _SNIPPET + np.arange(_SNIPPET)).reshape(chains, -1)
-                rows, gold = features[place.ravel()], truth[place]
+                rows, gold = features.of(place.ravel()), truth[place]
+                owner = rows.owner()
                 evidence = self._evidence(rows).reshape(*place.shape, n).astype(float)
                 guess, switches = marginals(evidence, self.transitions, np.full(chains, place.shape[1]))
                 error = (guess - np.eye(n)[gold]).reshape(-1, n)
                 for k in range(n):
-                    slope = np.bincount(rows.ravel(), np.repeat(error[:, k], rows.shape[1]), len(self.weights))
+                    slope = np.bincount(rows.fixed.ravel(), np.repeat(error[:, k], rows.fixed.shape[1]), len(self.weights))
+                    slope += np.bincount(rows.trigrams, error[owner, k], len(self.weights))
                     squares[:, k] += slope**2
                     self.weights[:, k] -= 0.1 * slope / np.sqrt(squares[:, k])
                 seen = np.zeros((n, n))
@@ -126,7 +173,7 @@ class WordLabeller:
 
     def shares(self, texts) -> np.ndarray:
         """The mean probability of each language over the words of each text."""
-        words, n = split_words(texts), len(self.languages)
+        words, n = _cut(split_words(texts)), len(self.languages)
         total = np.zeros((len(words.counts), n))
         if not len(words.start):
             return total

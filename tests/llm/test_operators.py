@@ -9,6 +9,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -182,6 +183,16 @@ def test_languages(spark, empty):
     assert none.count() == 0
 
 
+def test_languages_of_texts_without_spaces():
+    # Made-up sentences: the languages differ only in the middle of long runs of characters.
+    draw, stems = random.Random(1), ["日月火水木", "人口手足目"]
+    texts = ["語" * 4 + "".join(draw.choice(stems[i % 2]) for _ in range(80)) + "語" * 4 for i in range(1600)]
+    model = language_labels.WordLabeller(["aa", "bb"]).fit(texts[:1500], ["aa", "bb"] * 750)
+    assert (model.shares(pa.array(texts[1500:])).argmax(1) == [0, 1] * 50).all()
+    # A long run weighs as much as its length, not as one word.
+    assert model.shares(pa.array([f"{texts[1500]} {texts[1501][12:18]}"]))[0, 0] > 0.7
+
+
 def test_forward_backward_equals_enumeration():
     draw = np.random.default_rng(0)
     evidence, transitions = draw.normal(size=(1, 4, 2)), draw.normal(size=(2, 2))
