@@ -44,7 +44,8 @@ SYLLABLES = {"latin": "ba den fel gar hol kem lin mor nas pel rov sten tam vik w
 
 _GENDER = {n: key for key, names in GIVEN_NAMES.items() for n in names}
 _GAP = r"[\s.\-#*$%&|!/]{0,6}"
-_CAPITAL = r"[A-ZÀ-ÞА-ЯЁ][a-zß-ÿа-яё]+(?:-[A-ZÀ-ÞА-ЯЁ][a-zß-ÿа-яё]+)?"
+_CAPITAL = r"[A-ZÀ-ÞА-ЯЁ][a-zß-ÿа-яё]+(?:-[A-ZÀ-ÞА-ЯЁ][a-zß-ÿа-яё]+)*"
+_LINK = r"(?:(?:[A-ZÀ-ÞА-ЯЁ]\.|van|von|der|den|de|del|della|di|da|du|la|le|dos|zu|zur|zum|al|el|bin|ibn) )*"
 _TITLES = "|".join(sorted((t for ts in HONORIFICS.values() for t in ts), key=len, reverse=True))
 _NUMBERED = re.compile(
     "|".join(
@@ -60,9 +61,11 @@ _NUMBERED = re.compile(
         ]
     )
 )
+_PART = rf"{_LINK}(?!(?:{_TITLES}|Herrn)\b){_CAPITAL}(?!\w)"
 _NAMED = re.compile(
-    rf"(?<!\w)(?:(?P<title>{_TITLES})\.? +(?P<titled>{_CAPITAL}(?: {_CAPITAL})?)|(?P<given>{'|'.join(_GENDER)}) (?P<surname>{_CAPITAL}))(?!\w)"
+    rf"(?<!\w)(?:(?P<title>{_TITLES})\.? +(?:(?:{_TITLES})\.? +)*(?P<titled>{_PART}(?: {_PART})*)|(?P<given>(?:{'|'.join(_GENDER)})(?:-{_CAPITAL})?(?: {_PART})+))"
 )
+_NAME = re.compile(r"(?<!\w)[A-ZÀ-ÞА-ЯЁ]\w+")
 _PERSONAL = re.compile(r"[@\d]")
 
 Entity = tuple[int, int, str, str]
@@ -76,7 +79,10 @@ def _normal(kind: str, text: str) -> str:
 
 
 def find_entities(text: str | None) -> list[Entity]:
-    """All entities of a text in order, none overlapping another."""
+    """All entities of a text in order, none overlapping another.
+
+    A name that is found once, by what stands before it, counts wherever the text has it.
+    """
     found: list[Entity] = []
     if not text:
         return found
@@ -84,18 +90,20 @@ def find_entities(text: str | None) -> list[Entity]:
         for m in _NUMBERED.finditer(text):
             a, b = m.span(m.lastgroup)
             found.append((a, b, m.lastgroup, _normal(m.lastgroup, m[m.lastgroup])))
-    taken = [(a, b) for a, b, _, _ in found]
+    names: dict[str, tuple[str, str]] = {}
     for m in _NAMED.finditer(text):
         gender = next((g for g, ts in HONORIFICS.items() if m["title"] in ts), None)
-        at = m.start("titled" if m["title"] else "given")
-        for name in m[0][at - m.start() :].split(" "):
-            a, b = at, at + len(name)
-            at = b + 1
+        for name in _NAME.findall(m["titled"] or m["given"]):
             kind = "given" if name in _GENDER else "surname"
             if kind == "given" and gender and _GENDER[name][1] != gender != "unknown":
                 kind = "surname"
-            if all(b <= x or a >= y for x, y in taken):
-                found.append((a, b, kind, name))
+            names.setdefault(name, (kind, name))
+    if names:
+        names = {name.upper(): entity for name, entity in names.items()} | names
+        taken = bytearray(len(text))
+        for a, b, _, _ in found:
+            taken[a:b] = b"\1" * (b - a)
+        found += [(*m.span(), *names[m[0]]) for m in _NAME.finditer(text) if m[0] in names and not any(taken[slice(*m.span())])]
     return sorted(found)
 
 
@@ -169,7 +177,7 @@ def _dressed(kind: str, original: str, new: str) -> str:
         return "".join(next(rest) if c.isalnum() else c for c in original)
     if kind == "email":
         return new.upper() if original.isupper() else "".join(n.upper() if o.isupper() else n for o, n in zip(original, new, strict=True))
-    return new
+    return new.upper() if kind in ("given", "surname") and original.isupper() else new
 
 
 def replace_entities(text: str, name: Callable[[str, str], str]) -> tuple[str, int]:
@@ -194,7 +202,8 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     """Replace the entities in every text of ``docs`` (doc_id, text and any further columns).
 
     Finds e-mail and IP addresses, phone, card, account and social-security numbers, keys and
-    passwords, and names after an honorific or a common given name.  Returns all columns, with
+    passwords, and names: those after an honorific or a common given name, and every other
+    mention of them in the same text.  Returns all columns, with
     text changed and n_replaced (entities in it); a column of that name is replaced.  The same
     ``key`` gives the same surrogates again; keep it secret, or discard it.
 

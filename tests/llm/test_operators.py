@@ -275,6 +275,26 @@ def test_surrogates(spark, empty):
     assert surrogates.with_surrogates(empty, "key").count() == 0
 
 
+def _replaced(text: str) -> str:
+    return surrogates.replace_entities(text, lambda kind, entity: surrogates.surrogate(kind, entity, "key"))[0]
+
+
+def test_every_mention_of_a_name_is_replaced():
+    # All people are made up for this test.
+    new = _replaced("Schmidt? Anna Schmidt called. Schmidt said: Anna is here, SCHMIDT too, not Schmidtberg.").replace("?", "").replace(".", "").replace(",", "").split()
+    assert new[0] == new[2] == new[4] == new[9].capitalize() != "Schmidt" and new[1] == new[6] != "Anna" and new[-1] == "Schmidtberg"
+    for text in (
+        "Dr. Maria Anna Schmidt",
+        "Frau Dr. Schmidt",
+        "Herr Klaus von der Schmidt",
+        "Robert J. Schmidt",
+        "Mrs. Weber-Schmidt and Weber",
+        "Anna-Lena Schmidt",
+    ):
+        assert not {"Maria", "Anna", "Lena", "Klaus", "Robert", "Weber", "Schmidt"} & set(_replaced(text).replace("-", " ").split()), text
+    assert _replaced("Frau Dr. Schmidt").startswith("Frau Dr. ")
+
+
 def test_colliding_surrogates_draw_again(spark):
     # 300 made-up addresses in a space of 64,516 with real ones among the possible values.
     texts = {i: f"host 10.0.{i % 250 + 1}.{i // 250 + 1} up" for i in range(300)}
