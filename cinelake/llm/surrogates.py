@@ -44,6 +44,20 @@ SYLLABLES = {"latin": "ba den fel gar hol kem lin mor nas pel rov sten tam vik w
 
 _GENDER = {n: key for key, names in GIVEN_NAMES.items() for n in names}
 _GAP = r"[\s.\-#*$%&|!/]{0,6}"
+_SPACE = r"[ \xa0.\-/()]{0,3}"
+# Numbers of digits after the country code, where a country has only one; the next number in the text is then told apart.
+_PLANS = {8: "4[57]|65", 9: "3[134]|4[18]|61", 10: "[17]|44|5[27]|9[0-2]"}
+_COUNTRY = re.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})|0?")
+_PHONES = [
+    rf"\+1{_GAP}\(?\d{{3}}\)?{_GAP}\d{{3}}{_GAP}\d{{4}}",
+    *(rf"\+(?:{codes})(?: ?\(0\))?(?:{_SPACE}\d){{{n}}}" for n, codes in _PLANS.items()),
+    rf"\+\d{{1,3}}{_GAP}\(?\d{{2,4}}\)?{_GAP}\d{{3}}{_GAP}\d{{4}}(?![ .\-/]?\d)",
+    rf"(?:\+|00(?=[1-9]\d{{0,2}}[ .\-/(]))\d(?:{_SPACE}\d){{7,14}}",
+    rf"(?:\(\d{{3}}\)|\d{{3}}-){_GAP}\d{{3}}{_GAP}\d{{4}}",
+    r"\d{3}[ .]\d{3}[ .\-]\d{4}",
+    r"0[1-9](?:[ .\-]\d\d){4}",
+    rf"(?=(?:{_SPACE}\d){{9}})\(?0[1-9]\d{{0,3}}\)?[ .\-/]{{1,2}}\d{{3,8}}(?:[ .\-]\d{{2,8}}){{0,3}}",
+]
 _CAPITAL = r"[A-ZÀ-ÞА-ЯЁ][a-zß-ÿа-яё]+(?:-[A-ZÀ-ÞА-ЯЁ][a-zß-ÿа-яё]+)*"
 _LINK = r"(?:(?:[A-ZÀ-ÞА-ЯЁ]\.|van|von|der|den|de|del|della|di|da|du|la|le|dos|zu|zur|zum|al|el|bin|ibn) )*"
 _TITLES = "|".join(sorted((t for ts in HONORIFICS.values() for t in ts), key=len, reverse=True))
@@ -55,7 +69,8 @@ _NUMBERED = re.compile(
             r"(?i:\b(?:token|secret|password|passwd|api[_ -]?key|access[_ -]?key)\b\s*[=:]\s*[\"']?)(?P<secret>[^\s\"']{6,})",
             r"(?<!\w)(?P<key>[0-9a-fA-F]{32,}|(?:sk|pk|ghp|xox[a-z]|AKIA)[\w\-]{16,})(?!\w)",
             r"(?<![\w])(?P<iban>[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?)(?!\w)",
-            rf"(?<![\w+])(?P<phone>(?:\+\d{{1,3}}{_GAP}\(?\d{{2,4}}\)?|\(\d{{3}}\)|\d{{3}}-){_GAP}\d{{3}}{_GAP}\d{{4}})(?!\d)",
+            rf"(?<![\w+])(?P<phone>(?:{'|'.join(_PHONES)})(?!\d))",
+            rf"(?i:\b(?:tel|telefon|teléfono|telefone|telephone|téléphone|phone|fax|mobile|móvil|handy)(?:\.:?|:)\s{{0,3}})(?P<phone_told>\(?\d(?:{_SPACE}\d){{6,14}})(?!\d)",
             r"(?<![\w\-])(?P<card>\d(?:[ \-]?\d){12,18})(?![\w\-])",
             r"(?<![\w\-])(?P<ssn>\d{3}-\d{2}-\d{4})(?![\w\-])",
         ]
@@ -74,7 +89,8 @@ Entity = tuple[int, int, str, str]
 
 def _normal(kind: str, text: str) -> str:
     if kind in ("phone", "card", "ssn", "iban"):
-        return "".join(filter(str.isalnum, text))
+        plain = "".join(filter(str.isalnum, text))
+        return "+" + plain.removeprefix("00") if kind == "phone" and text.startswith(("+", "00")) else plain
     return text.lower() if kind == "email" else text
 
 
@@ -89,7 +105,8 @@ def find_entities(text: str | None) -> list[Entity]:
     if _PERSONAL.search(text):
         for m in _NUMBERED.finditer(text):
             a, b = m.span(m.lastgroup)
-            found.append((a, b, m.lastgroup, _normal(m.lastgroup, m[m.lastgroup])))
+            kind = m.lastgroup.partition("_")[0]
+            found.append((a, b, kind, _normal(kind, text[a:b])))
     names: dict[str, tuple[str, str]] = {}
     for m in _NAMED.finditer(text):
         gender = next((g for g, ts in HONORIFICS.items() if m["title"] in ts), None)
@@ -151,7 +168,8 @@ def surrogate(kind: str, entity: str, key: str, attempt: int = 0) -> str:
     if kind == "ip":
         return ".".join(str(1 + draws.below(254)) for _ in range(4))
     if kind == "phone":
-        return entity[: len(entity) - 10] + draws.like(entity[-10:])
+        kept = _COUNTRY.match(entity).end()
+        return entity[:kept] + draws.like(entity[kept:])
     if kind == "card":
         new = entity[0] + draws.like(entity[1:])
         return next(x for d in "0123456789" if _valid_card(x := new[:-1] + d)) if _valid_card(entity) else new
@@ -173,7 +191,7 @@ def surrogate(kind: str, entity: str, key: str, attempt: int = 0) -> str:
 def _dressed(kind: str, original: str, new: str) -> str:
     """A surrogate's normal form in the format of one occurrence."""
     if kind in ("phone", "card", "ssn", "iban"):
-        rest = iter(new)
+        rest = iter("00" * original.startswith("00") + new.removeprefix("+") if kind == "phone" and new[0] == "+" else new)
         return "".join(next(rest) if c.isalnum() else c for c in original)
     if kind == "email":
         return new.upper() if original.isupper() else "".join(n.upper() if o.isupper() else n for o, n in zip(original, new, strict=True))

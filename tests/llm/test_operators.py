@@ -295,6 +295,45 @@ def test_every_mention_of_a_name_is_replaced():
     assert _replaced("Frau Dr. Schmidt").startswith("Frau Dr. ")
 
 
+@pytest.mark.parametrize(
+    "phone",
+    [
+        "555 123 4567",
+        "555.123.4567",
+        "(555) 123-4567",
+        "+1 555 123 4567",
+        "+44 20 7946 0958",
+        "+44 (0)20 7946 0958",
+        "+33 1 23 45 67 89",
+        "+49 30 1234567",
+        "+49 171 123 45 67",
+        "+358 9 1234 5678",
+        "+47 22 12 34 56",
+        "0044 20 7946 0958",
+        "020 7946 0958",
+        "01 23 45 67 89",
+        "01.23.45.67.89",
+        "030/1234567",
+        "(030) 123 45 67",
+        "Tel.: 912 345 678",
+    ],
+)
+def test_phone_numbers_of_several_countries(phone):
+    # The numbers are made up for this test.
+    text = f"Call {phone}, or write."
+    new = _replaced(text)
+    (begin, end, kind, _), *more = surrogates.find_entities(text)
+    assert (kind, more, text[begin:end]) == ("phone", [], phone.removeprefix("Tel.: "))
+    assert new != text and [c if not c.isdigit() else "0" for c in new] == [c if not c.isdigit() else "0" for c in text]
+    assert sum(a != b for a, b in zip(new, text, strict=True)) >= 4
+
+
+def test_other_numbers_are_no_phones():
+    text = "On 01.02.2024 10:30 and 2024-01-02, 912 345 678 people paid 1.234.567,89 for 0.125 of 1234 5678."
+    assert _replaced(text) == text
+    assert _replaced("+33 1 23 45 67 89 12 rue").endswith(" 12 rue")
+
+
 def test_colliding_surrogates_draw_again(spark):
     # 300 made-up addresses in a space of 64,516 with real ones among the possible values.
     texts = {i: f"host 10.0.{i % 250 + 1}.{i // 250 + 1} up" for i in range(300)}
