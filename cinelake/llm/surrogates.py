@@ -61,13 +61,14 @@ _PHONES = [
 _CAPITAL = r"[A-ZÀ-ÞА-ЯЁ][a-zß-ÿа-яё]+(?:-[A-ZÀ-ÞА-ЯЁ][a-zß-ÿа-яё]+)*"
 _LINK = r"(?:(?:[A-ZÀ-ÞА-ЯЁ]\.|van|von|der|den|de|del|della|di|da|du|la|le|dos|zu|zur|zum|al|el|bin|ibn) )*"
 _TITLES = "|".join(sorted((t for ts in HONORIFICS.values() for t in ts), key=len, reverse=True))
+_KEY_START = "(?:sk|pk|ghp|xox[a-z]|AKIA)"
 _NUMBERED = re.compile(
     "|".join(
         [
-            r"(?P<email>[\w.+\-]+@[\w\-]+(?:\.[\w\-]+)+)",
+            r"(?<![\w.+\-])(?P<email>[\w.+\-]+@[\w\-]+(?:\.[\w\-]+)+)",
             r"(?<![\w.])(?P<ip>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?![\w]|\.\d)",
             r"(?i:\b(?:token|secret|password|passwd|api[_ -]?key|access[_ -]?key)\b\s*[=:]\s*[\"']?)(?P<secret>[^\s\"']{6,})",
-            r"(?<!\w)(?P<key>[0-9a-fA-F]{32,}|(?:sk|pk|ghp|xox[a-z]|AKIA)[\w\-]{16,})(?!\w)",
+            rf"(?<!\w)(?P<key>(?=[a-fA-F]*\d)[0-9a-fA-F]{{32,}}|{_KEY_START}[\w\-]{{16,}})(?!\w)",
             r"(?<![\w])(?P<iban>[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?)(?!\w)",
             rf"(?<![\w+])(?P<phone>(?:{'|'.join(_PHONES)})(?!\d))",
             rf"(?i:\b(?:tel|telefon|teléfono|telefone|telephone|téléphone|phone|fax|mobile|móvil|handy)(?:\.:?|:)\s{{0,3}})(?P<phone_told>\(?\d(?:{_SPACE}\d){{6,14}})(?!\d)",
@@ -82,6 +83,7 @@ _NAMED = re.compile(
 )
 _NAME = re.compile(r"(?<!\w)[A-ZÀ-ÞА-ЯЁ]\w+")
 _PERSONAL = re.compile(r"[@\d]")
+_KEY = re.compile(rf"(?<!\w){_KEY_START}[\w\-]{{16}}")
 
 Entity = tuple[int, int, str, str]
 """Where an entity begins and ends, its kind, and its normal form."""
@@ -94,6 +96,14 @@ def _normal(kind: str, text: str) -> str:
     return text.lower() if kind == "email" else text
 
 
+def _may_be_numbered(text: str) -> bool:
+    """Whether a text has anything that a match of ``_NUMBERED`` needs; much faster than trying."""
+    if _PERSONAL.search(text) or _KEY.search(text):
+        return True
+    lower = text.lower()
+    return any(word in lower for word in ("token", "secret", "passw", "key"))
+
+
 def find_entities(text: str | None) -> list[Entity]:
     """All entities of a text in order, none overlapping another.
 
@@ -102,7 +112,7 @@ def find_entities(text: str | None) -> list[Entity]:
     found: list[Entity] = []
     if not text:
         return found
-    if _PERSONAL.search(text):
+    if _may_be_numbered(text):
         for m in _NUMBERED.finditer(text):
             a, b = m.span(m.lastgroup)
             kind = m.lastgroup.partition("_")[0]

@@ -328,6 +328,16 @@ def test_phone_numbers_of_several_countries(phone):
     assert sum(a != b for a, b in zip(new, text, strict=True)) >= 4
 
 
+def test_secrets_in_texts_without_digits():
+    # The credentials are made up for this test.
+    for secret, text in (
+        ("correct-horse-battery", 'password = "correct-horse-battery"'),
+        ("open-sesame", "API key: open-sesame"),
+        ("sk-abcdefghijklmnopqrst", "use sk-abcdefghijklmnopqrst here"),
+    ):
+        assert secret in text and secret not in _replaced(text)
+
+
 def test_other_numbers_are_no_phones():
     text = "On 01.02.2024 10:30 and 2024-01-02, 912 345 678 people paid 1.234.567,89 for 0.125 of 1234 5678."
     assert _replaced(text) == text
