@@ -3,14 +3,13 @@
 A piece of n tokens costs n + n^2 / ``QUADRATIC``: the linear layers and the attention
 within the piece.  Documents are placed by falling length, each into the sequence of the
 lowest cost so far that has room.  As many sequences are opened as the tokens need, so
-that padding stays under one sequence per batch; a document that fits into none of the
-cheapest ones is cut.  Each task packs the batches of its own partition, and nothing is
+that padding stays under one sequence per batch; only a document that fits into none of
+them is cut.  Each task packs the batches of its own partition, and nothing is
 shuffled.
 """
 
 from __future__ import annotations
 
-import heapq
 import json
 import os
 import zlib
@@ -29,7 +28,6 @@ SEQUENCE_TOKENS = 2048
 QUADRATIC = 4096
 BATCH_BYTES = 16 << 20
 END_ID = 1
-_TRIES = 8
 # How byte-level BPE splits a text, as published with its vocabulary.
 _PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
@@ -77,19 +75,16 @@ def pack(sizes: list[int], capacity: int = SEQUENCE_TOKENS) -> list[tuple[int, i
         if size > whole:
             rest.append((size - whole, doc, whole))
     opened = -(-sum(r[0] for r in rest) // capacity)
-    heap, filled = [(0.0, sequence + i) for i in range(opened)], dict.fromkeys(range(sequence, sequence + opened), 0)
+    cost, room = np.zeros(opened), np.full(opened, capacity)
     for size, doc, start in sorted(rest, key=lambda r: (-r[0], r[1])):
         while size:
-            tried = [heapq.heappop(heap) for _ in range(min(_TRIES, len(heap)))]
-            fits = next((i for i, (_, s) in enumerate(tried) if capacity - filled[s] >= size), 0)
-            cost, s = tried.pop(fits)
-            length = min(size, capacity - filled[s])
-            pieces.append((doc, start, length, s, filled[s]))
-            filled[s] += length
-            if filled[s] < capacity:
-                tried.append((cost + length + length * length / QUADRATIC, s))
-            for t in tried:
-                heapq.heappush(heap, t)
+            s = int(np.where(room >= size, cost, np.inf).argmin())
+            if room[s] < size:  # none has room for all of it
+                s = int(np.where(room > 0, cost, np.inf).argmin())
+            length = min(size, int(room[s]))
+            pieces.append((doc, start, length, sequence + s, capacity - int(room[s])))
+            room[s] -= length
+            cost[s] += length + length * length / QUADRATIC
             size, start = size - length, start + length
     return pieces
 

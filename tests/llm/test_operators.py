@@ -239,6 +239,19 @@ def test_packing_keeps_every_token_once(docs, empty):
     assert packing.packed(empty, path).count() == 0
 
 
+def test_packing_cuts_only_what_fits_nowhere():
+    draw = random.Random(5)
+    sizes = [draw.choice([draw.randrange(1, 60), draw.randrange(300, 1000)]) for _ in range(400)]
+    room, pieces = collections.defaultdict(lambda: 1000), packing.pack(sizes, 1000)
+    opened = {p[3] for p in pieces}
+    for doc, start, length, sequence, offset in pieces:
+        assert offset == 1000 - room[sequence]
+        if start + length < sizes[doc]:
+            assert max(room[s] for s in opened) < sizes[doc] - start
+        room[sequence] -= length
+    assert sum(p[2] for p in pieces) == sum(sizes) and min(room.values()) >= 0
+
+
 def test_nearest_vectors(spark):
     draw = random.Random(3)
     vectors = {i: [draw.randrange(-3, 4) / 4 for _ in range(6)] for i in range(120)}  # many ties
