@@ -5,8 +5,7 @@ these buckets describe the trusted documents and the whole corpus; a document's
 its log-likelihood ratio between them, divided by its number of n-grams.  Every document
 is held against the same threshold, so the verdict is the same on each run.
 
-The corpus counts cover every document.  The trusted ones are a bounded sample, chosen by
-the hash of their ids.
+Both counts cover every document that they describe.
 """
 
 from __future__ import annotations
@@ -21,7 +20,6 @@ from pyspark.sql import functions as F
 from cinelake.llm.words import Words, bounded, inside, repeated, split_words, windows
 
 BUCKET_BITS = 16
-TRUSTED_ROWS = 50_000
 THRESHOLD = -0.15
 PRIOR_GRAMS = 10_000
 _PARTS = 16
@@ -97,7 +95,7 @@ def _judge(ratios: np.ndarray, threshold: float):
     return judge
 
 
-def resembling_trusted(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD, trusted_rows: int = TRUSTED_ROWS) -> DataFrame:
+def resembling_trusted(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Judge every text of ``docs`` (doc_id, text) by its likeness to the documents in ``trusted`` (doc_id).
 
     Returns for each row doc_id, n_words, word_chars (code points in words), n_symbols,
@@ -105,14 +103,14 @@ def resembling_trusted(docs: DataFrame, trusted: DataFrame, threshold: float = T
     the text holds twice), base_failed (under 20 words, or over 30 % repeated ones),
     likelihood_ratio (per n-gram, natural logarithm) and kept (passed both).
 
-    At most ``trusted_rows`` trusted documents are learned from; without any, the ratio is
-    zero everywhere and only the plain rules decide.  Null and empty texts have no words and
+    All trusted documents are learned from; without any, the ratio is zero everywhere and
+    only the plain rules decide.  Null and empty texts have no words and
     fail.  Repeated rows are judged alike.  An empty table gives an empty result.  Further
     columns are ignored.
     """
-    ids = trusted.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(trusted_rows)
+    ids = trusted.select("doc_id").where("doc_id is not null").distinct()
     docs = docs.select("doc_id", "text")
-    marked = docs.join(F.broadcast(ids.withColumn("trusted", F.lit(True))), "doc_id", "left")
+    marked = docs.join(ids.withColumn("trusted", F.lit(True)), "doc_id", "left")
     counted = marked.select("text", F.coalesce("trusted", F.lit(False)).alias("trusted")).mapInArrow(_count, "part int, counts binary")
     parts = sorted(counted.groupBy("part").applyInArrow(_merge, "part int, counts binary").collect())
     totals = np.zeros((2, 1 << BUCKET_BITS))

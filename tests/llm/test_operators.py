@@ -158,6 +158,12 @@ def test_text_rules(docs, empty):
     assert text_rules.resembling_trusted(empty, docs).count() == 0
 
 
+def test_text_rules_learn_from_all_trusted_documents(spark):
+    docs = spark.range(60_000).selectExpr("id as doc_id", "concat('w', id, ' x', id) as text")
+    ratios = text_rules.resembling_trusted(docs, docs).agg(F.max(F.abs("likelihood_ratio"))).first()[0]
+    assert ratios < 1e-3  # the trusted documents are the whole corpus
+
+
 def test_quality_follows_the_faulty_passage(spark, empty):
     # Made-up documents: the bad ones hold one passage of symbols among good ones.
     texts = {i: " ".join(_words(i, 200) + (["$$$ ### &&&"] * 40 if i % 4 == 0 else []) + _words(-i, 100)) for i in range(1, 161)}
