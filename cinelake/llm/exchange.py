@@ -60,11 +60,11 @@ def unpack_keys(data: bytes) -> np.ndarray:
 
 
 def pack_numbers(values: np.ndarray) -> bytes:
-    return planes(values.astype(np.uint32))
+    return planes(values.astype(np.int64))
 
 
 def unpack_numbers(data: bytes) -> np.ndarray:
-    return flat(data, np.uint32)
+    return flat(data, np.int64)
 
 
 def cuts(keys: np.ndarray, bits: int) -> np.ndarray:

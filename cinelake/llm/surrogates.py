@@ -3,11 +3,12 @@
 Every entity gets a surrogate drawn from a secret key and the entity itself, so that it is
 the same wherever the entity occurs, in any spelling (letter case, separators).  Surrogates
 keep the type and format: digits stay digits, letters keep their case and script, addresses
-stay valid addresses, card numbers keep a valid check digit, and given names are exchanged
-for names of the same gender and script.
+stay valid addresses, card numbers keep a valid check digit, and given names become names of
+the same gender and script.
 
 Different entities must stay different.  The distinct entities of the corpus are gathered,
 and those whose surrogate equals another's, or a real entity, draw again until none does.
+Later draws get longer, so that there is always room, however many values of a kind occur.
 Only these few are then looked up; all others follow from the key.
 """
 
@@ -40,6 +41,12 @@ HONORIFICS = {
     "male": "Mr Herr Monsieur Señor Sr Господин".split(),
     "unknown": "Dr Prof".split(),
 }
+GIVEN_ENDINGS = {
+    ("latin", "female"): "a ina ella ia".split(),
+    ("latin", "male"): "o us ander ric".split(),
+    ("cyrillic", "female"): "а ина ия".split(),
+    ("cyrillic", "male"): "ий слав он".split(),
+}
 SYLLABLES = {"latin": "ba den fel gar hol kem lin mor nas pel rov sten tam vik wel zor".split(), "cyrillic": "бар вел гор дол зим кор лет мир нов пол рос сам тор фед хар шин".split()}
 
 _GENDER = {n: key for key, names in GIVEN_NAMES.items() for n in names}
@@ -67,7 +74,7 @@ _NUMBERED = re.compile(
         [
             r"(?<![\w.+\-])(?P<email>[\w.+\-]+@[\w\-]+(?:\.[\w\-]+)+)",
             r"(?<![\w.])(?P<ip>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?![\w]|\.\d)",
-            r"(?i:\b(?:token|secret|password|passwd|api[_ -]?key|access[_ -]?key)\b\s*[=:]\s*[\"']?)(?P<secret>[^\s\"']{6,})",
+            r"(?i:\b(?:token|secret|password|passwd|api[_ -]?key|access[_ -]?key)\b\s*[=:]\s*[\"']?)(?P<secret>(?=[^\s\"']*[^\W_])[^\s\"']{6,})",
             rf"(?<!\w)(?P<key>(?=[a-fA-F]*\d)[0-9a-fA-F]{{32,}}|{_KEY_START}[\w\-]{{16,}})(?!\w)",
             r"(?<![\w])(?P<iban>[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?)(?!\w)",
             rf"(?<![\w+])(?P<phone>(?:{'|'.join(_PHONES)})(?!\d))",
@@ -93,7 +100,13 @@ def _normal(kind: str, text: str) -> str:
     if kind in ("phone", "card", "ssn", "iban"):
         plain = "".join(filter(str.isalnum, text))
         return "+" + plain.removeprefix("00") if kind == "phone" and text.startswith(("+", "00")) else plain
-    return text.lower() if kind == "email" else text
+    if kind == "email":  # letters whose small form is longer stay, so that places still match
+        return text.lower() if text.isascii() else "".join(c if len(c.lower()) > 1 else c.lower() for c in text)
+    return text
+
+
+def _script(name: str) -> str:
+    return "cyrillic" if "Ѐ" <= name[0] <= "ӿ" else "latin"
 
 
 def _may_be_numbered(text: str) -> bool:
@@ -108,6 +121,7 @@ def find_entities(text: str | None) -> list[Entity]:
     """All entities of a text in order, none overlapping another.
 
     A name that is found once, by what stands before it, counts wherever the text has it.
+    Masks such as ``********`` hide a secret already and are left alone.
     """
     found: list[Entity] = []
     if not text:
@@ -120,10 +134,14 @@ def find_entities(text: str | None) -> list[Entity]:
     names: dict[str, tuple[str, str]] = {}
     for m in _NAMED.finditer(text):
         gender = next((g for g, ts in HONORIFICS.items() if m["title"] in ts), None)
-        for name in _NAME.findall(m["titled"] or m["given"]):
+        parts = _NAME.findall(m["titled"] or m["given"])
+        for i, name in enumerate(parts):
             kind = "given" if name in _GENDER else "surname"
-            if kind == "given" and gender and _GENDER[name][1] != gender != "unknown":
-                kind = "surname"
+            if gender in ("female", "male"):
+                if kind == "given" and _GENDER[name][1] != gender:
+                    kind = "surname"
+                if i == 0 and len(parts) > 1 and kind == "surname":
+                    kind = gender  # a given name that only the title tells the gender of
             names.setdefault(name, (kind, name))
     if names:
         names = {name.upper(): entity for name, entity in names.items()} | names
@@ -169,43 +187,49 @@ def _valid_card(digits: str) -> bool:
 
 
 def surrogate(kind: str, entity: str, key: str, attempt: int = 0) -> str:
-    """The made-up normal form of an entity."""
+    """The made-up normal form of an entity; from the fifth attempt on it grows."""
     draws = _Draws(key, kind, entity, attempt)
+    more = "0" * (attempt // 4)
     if kind == "email":
         local, _, domain = entity.rpartition("@")
         names, dot, top = domain.rpartition(".")
-        return f"{draws.like(local)}@{_Draws(key, 'domain', domain, 0).like(names)}{dot}{top}"
+        return f"{draws.like(local + more)}@{_Draws(key, 'domain', domain, 0).like(names)}{dot}{top}"
     if kind == "ip":
+        if more:  # the range that is set aside for examples
+            return "2001:db8:" + ":".join(f"{draws.below(1 << 16):x}" for _ in range(6))
         return ".".join(str(1 + draws.below(254)) for _ in range(4))
     if kind == "phone":
         kept = _COUNTRY.match(entity).end()
-        return entity[:kept] + draws.like(entity[kept:])
+        return entity[:kept] + draws.like(entity[kept:] + more)
     if kind == "card":
-        new = entity[0] + draws.like(entity[1:])
+        new = entity[0] + draws.like(entity[1:] + more)
         return next(x for d in "0123456789" if _valid_card(x := new[:-1] + d)) if _valid_card(entity) else new
     if kind == "iban":
-        return entity[:2] + draws.like(entity[2:])
+        return entity[:2] + draws.like(entity[2:] + more)
     if kind == "key" or kind == "secret":
         is_hex = all(c in "0123456789abcdefABCDEF" for c in entity.rstrip("!#*$%&|"))
-        return draws.like(entity, "abcdef" if is_hex else None)
-    if kind == "given":
-        names = GIVEN_NAMES[_GENDER[entity]]  # a keyed rotation: different names stay different
-        turn = 1 + _Draws(key, "rotation", "", 0).below(len(names) - 1)
-        return names[(names.index(entity) + turn) % len(names)]
-    if kind == "surname":
-        script = "cyrillic" if "Ѐ" <= entity[0] <= "ӿ" else "latin"
-        return "".join(SYLLABLES[script][draws.below(16)] for _ in range(2 + attempt % 6 + draws.below(2))).capitalize()
-    return draws.like(entity)
+        return draws.like(entity + more, "abcdef" if is_hex else None)
+    if kind == "given":  # the next name in a secret order: different names stay different
+        names = sorted(GIVEN_NAMES[_GENDER[entity]], key=lambda n: _Draws(key, "order", n, 0).below(1 << 32))
+        return names[(names.index(entity) + 1) % len(names)]
+    if kind in ("female", "male", "surname"):
+        script = _script(entity)
+        endings = GIVEN_ENDINGS.get((script, kind), [""])
+        size = 2 + attempt + draws.below(2) - (kind != "surname")
+        return ("".join(SYLLABLES[script][draws.below(16)] for _ in range(size)) + endings[draws.below(len(endings))]).capitalize()
+    return draws.like(entity + more)
 
 
 def _dressed(kind: str, original: str, new: str) -> str:
     """A surrogate's normal form in the format of one occurrence."""
     if kind in ("phone", "card", "ssn", "iban"):
         rest = iter("00" * original.startswith("00") + new.removeprefix("+") if kind == "phone" and new[0] == "+" else new)
-        return "".join(next(rest) if c.isalnum() else c for c in original)
+        return "".join(next(rest) if c.isalnum() else c for c in original) + "".join(rest)
     if kind == "email":
-        return new.upper() if original.isupper() else "".join(n.upper() if o.isupper() else n for o, n in zip(original, new, strict=True))
-    return new.upper() if kind in ("given", "surname") and original.isupper() else new
+        if original.isupper() or len(new) != len(original):
+            return new.upper() if original.isupper() else new
+        return "".join(n.upper() if o.isupper() else n for o, n in zip(original, new, strict=True))
+    return new.upper() if kind in ("given", "surname", "female", "male") and original.isupper() else new
 
 
 def replace_entities(text: str, name: Callable[[str, str], str]) -> tuple[str, int]:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from cinelake.llm import exchange as ex
 from cinelake.llm import (
     interpolation,
     language_labels,
@@ -369,3 +370,34 @@ def test_colliding_surrogates_draw_again(spark):
     rows = surrogates.with_surrogates(_frame(spark, texts), "key").collect()
     new = {r["text"] for r in rows}
     assert len(new) == 300 and not new & set(texts.values())
+
+
+def test_drawing_ends_on_masks_and_full_spaces(spark):
+    # Credentials and addresses are made up for this test.  All one-letter names of a domain
+    # are taken, so that their surrogates must grow.
+    texts = {1: "password: ********", 2: "api key: ..........", 3: "İzmir@example.com ŞİŞLİ@EXAMPLE.COM", 4: "password: ²²²²²²²²"}
+    texts |= {100 + i: f"a{i}@x.com" for i in range(10)} | {200 + i: f"{chr(97 + i)}@x.com" for i in range(26)}
+    rows = surrogates.with_surrogates(_frame(spark, texts), "key").collect()
+    new = {r["doc_id"]: r["text"] for r in rows}
+    assert new[1] == texts[1] and new[2] == texts[2] and new[3] != texts[3] and new[4] != texts[4]
+    addresses = {t for i, t in new.items() if i >= 100}
+    assert len(addresses) == 36 and not addresses & set(texts.values())
+    for kind, value in (("phone", "123456"), ("ssn", "123-45-6789"), ("ip", "1.2.3.4"), ("surname", "Smith"), ("card", "4111111111111111")):
+        later = [surrogates.surrogate(kind, value, "key", attempt) for attempt in range(40)]
+        assert len(set(later)) > 30 and len(later[-1]) > len(value)
+
+
+def test_titles_tell_the_gender_of_unlisted_given_names():
+    # All people are made up for this test.
+    for text, kind in (("Frau Zofia Nowak", "female"), ("Mr Tarek Haddad", "male"), ("Госпожа Зульфия Ахметова", "female")):
+        found = surrogates.find_entities(text)
+        assert [e[2] for e in found] == [kind, "surname"]
+        new = _replaced(text).split()
+        assert new[0] == text.split()[0] and not set(new[1:]) & set(text.split())
+        assert new[1].endswith(tuple(surrogates.GIVEN_ENDINGS[surrogates._script(new[1]), kind]))
+    assert len({surrogates.surrogate("given", n, "key") for n in surrogates.GIVEN_NAMES["latin", "male"]}) == 20
+
+
+def test_counts_beyond_32_bits_travel_whole():
+    counts = np.array([0, 1, 5_000_000_000], np.int64)
+    assert ex.unpack_numbers(ex.pack_numbers(counts)).tolist() == counts.tolist()
