@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from cinelake.config import new_work_dir
 from cinelake.llm import (
     interpolation,
     language_labels,
@@ -23,10 +24,13 @@ from cinelake.llm import (
     packing,
     pair_index_bpe,
     passage_quality,
+    simhash,
     substring_dedup,
     surrogates,
     text_rules,
+    vector_codes,
 )
+from cinelake.operators.skew import join_facts
 
 FOLDS = 5
 LEAST_QUALITY = 0.3
@@ -121,3 +125,21 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-equal documents that each document belongs to."""
     return near_dedup.near_duplicate_groups(_table(spark, folder, "documents"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """An eight-byte code for each vector, with what it loses, also in all for each label."""
+    vectors, path = _table(spark, folder, "embeddings").select("vec_id", "embedding", "label"), new_work_dir(spark, "vector-codes")
+    codebooks = vector_codes.trained_codebooks(vectors)
+    label = F.coalesce(F.concat(F.lit("="), F.col("label").cast("string")), F.lit("none"))
+    vector_codes.encoded(vectors, codebooks).select("vec_id", "code", "error", label.alias("label")).write.parquet(path)
+    codes = spark.read.parquet(path)
+    by_label = codes.groupBy("label").agg(F.sum("error").alias("label_error"), F.count(F.lit(1)).alias("n"))
+    numbers = ",".join(str(x) for entries in codebooks for x in entries.ravel().tolist())
+    digest = F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256")
+    return join_facts(codes, by_label, "label", codes.count()).select("vec_id", "code", "error", "label_error", digest)
+
+
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of documents with close fingerprints that each document belongs to."""
+    return simhash.fingerprint_groups(_table(spark, folder, "documents"))
