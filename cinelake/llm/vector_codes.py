@@ -28,7 +28,7 @@ PARTS, ENTRIES, ROUNDS = 8, 16, 6
 SCALE = 4096
 LARGEST = 1 << 25
 _BATCH_ROWS = 1 << 16
-_TAIL_ROWS = 1 << 13
+_BRANCH = 64
 
 
 def fixed_point(vectors: pa.Array | pa.ChunkedArray, dims: int) -> np.ndarray:
@@ -63,17 +63,15 @@ def nearest_entries(parts: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray,
         low, high, depth, so_far = walk.pop()
         values = parts[low:high, depth]
         begins = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
-        ends = np.append(begins[1:], high - low)
-        for at in range(0, len(begins), _TAIL_ROWS):
-            begin, end = begins[at : at + _TAIL_ROWS], ends[at : at + _TAIL_ROWS]
-            distance = so_far + (values[begin, None] - entries[:, depth]) ** 2
-            alone = end - begin == 1  # nothing branches off below: straight on to the leaf
-            leaves, total = low + begin[alone], distance[alone]
-            for rest in range(depth + 1, dims):
-                total += (parts[leaves, rest, None] - entries[:, rest]) ** 2
-            chosen[leaves] = total.argmin(axis=1)
-            error[leaves] = total[np.arange(len(leaves)), chosen[leaves]]
-            walk += [(low + begin[i], low + end[i], depth + 1, distance[i]) for i in np.flatnonzero(~alone)[::-1]]
+        sizes = np.diff(np.append(begins, high - low))
+        distance = so_far + (values[begins, None] - entries[:, depth]) ** 2
+        few = sizes < _BRANCH  # from here straight on to the leaves
+        leaves, total = low + np.flatnonzero(np.repeat(few, sizes)), np.repeat(distance[few], sizes[few], axis=0)
+        for rest in range(depth + 1, dims):
+            total += (parts[leaves, rest, None] - entries[:, rest]) ** 2
+        chosen[leaves] = total.argmin(axis=1)
+        error[leaves] = total[np.arange(len(leaves)), chosen[leaves]]
+        walk += [(low + begins[i], low + begins[i] + sizes[i], depth + 1, distance[i]) for i in np.flatnonzero(~few)[::-1]]
     return chosen, error
 
 

@@ -147,4 +147,4 @@ def test_vector_codes(spark):
     for row, vector in zip(encoded, back, strict=True):
         exact = np.floor(4096 * np.array(vectors[9 if row["vec_id"] is None else row["vec_id"]]))
         assert ((exact - 4096 * vector) ** 2).sum() == row["error"]
-    assert vector_codes.trained_codebooks(frame.where("vec_id >= 500")) == [] and vector_codes.encoded(frame, []).count() == 0
+    assert vector_codes.trained_codebooks(frame.where("vec_id between 500 and 504")) == [] and vector_codes.encoded(frame, []).count() == 0
