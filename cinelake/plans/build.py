@@ -5,19 +5,25 @@ a mart is rebuilt only when none of the models it reads (directly or through
 ``mart_movie_financials``) failed a check, otherwise it keeps its previous contents.
 ``mart_movie_financials`` is written before the marts that read it, and they read the
 stored copy back rather than recomputing it.
+
+All marts of a build are published in one release, with their checks, so dashboards never
+see half a build and a crash leaves the old marts as they were.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.plans import marts
+from cinelake.plans.mart_checks import MART_CHECK_SCHEMA, observed_write
 from cinelake.plans.quality import check_not_null, repeated_values
 from cinelake.plans.staging import Staging
+from cinelake.sources.releases import Store
 
 # Models each mart reads; "mart_movie_financials" stands for its own inputs too.
 MART_INPUTS = {
@@ -74,26 +80,44 @@ def transform_build(
 ) -> tuple[DataFrame, dict[str, bool]]:
     """Check the staging views, then write every mart whose inputs pass.
 
-    Marts go to ``{out_dir}/{mart}``, each replacing its previous build; the checks go to
-    ``{out_dir}/checks``.  Returns the stored check table and, per mart, whether it was
-    rebuilt.
+    ``out_dir`` is a store of releases; the checks are published with the marts, as
+    ``checks``.  Returns the stored check table and, per mart, whether it was rebuilt.
     """
-    spark = staging.tables.spark
-    key_checks(staging).write.mode("overwrite").parquet(f"{out_dir}/checks")
-    checks = spark.read.parquet(f"{out_dir}/checks")
+    spark, store = staging.tables.spark, Store(staging.tables.spark, out_dir)
+    parts = {"checks": store.write("checks", key_checks(staging))}
+    checks = spark.read.parquet(f"{store.root}/{parts['checks'][0]}")
     failed = {r["model"] for r in checks.where(~F.coalesce("passed", F.lit(False))).select("model").distinct().collect()}
-
+    return checks, write_marts(staging, store, as_of, failed, parts, parallel_writes)
+
+
+def write_marts(
+    staging: Staging,
+    store: Store,
+    as_of: dt.date = marts.DEFAULT_AS_OF,
+    failed: Collection[str] = (),
+    parts: Mapping[str, Mapping[int, str]] | None = None,
+    parallel_writes: int = 4,
+) -> dict[str, bool]:
+    """Write the marts that no failed model feeds, and publish them together with ``parts``.
+
+    Every mart is checked as it is written: ``mart_checks`` tells its rows, null and repeated
+    keys and impossible values.  A mart that isn't rebuilt keeps its contents and its check.
+    Returns whether each mart was rebuilt.
+    """
+    spark, parts = staging.tables.spark, dict(parts or {})
     built: dict[str, bool] = {}
+    found: list[tuple] = []
 
     def write(name: str, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        parts[name], result = observed_write(store, name, df)
+        found.append(result)
         built[name] = True
 
     s = staging
     financials = None
     if not _depends_on_failed("mart_movie_financials", failed):
         write("mart_movie_financials", marts.mart_movie_financials(s.movies))
-        financials = spark.read.parquet(f"{out_dir}/mart_movie_financials")
+        financials = store.read(parts["mart_movie_financials"], marts.FINANCIAL_SCHEMA)
 
     plans = {
         "mart_genre_performance": lambda: marts.mart_genre_performance(
@@ -136,4 +160,8 @@ def transform_build(
     with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
         for future in [pool.submit(lambda n=name, p=plan: write(n, p())) for name, plan in todo.items()]:
             future.result()
-    return checks, built
+    before = store.read(store.newest().tables.get("mart_checks", {}), MART_CHECK_SCHEMA)
+    kept = before.where(~F.col("mart").isin([name for name, done in built.items() if done]))
+    parts["mart_checks"] = store.write("mart_checks", kept.union(spark.createDataFrame(found, MART_CHECK_SCHEMA)).coalesce(1))
+    store.publish(parts)
+    return built

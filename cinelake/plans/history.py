@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.functions import parse_iso_date
+from cinelake.sources.releases import Store
 
 CATALOGUE_COLUMNS = [
     "movie_id", "ingest_date", "title", "release_date", "budget", "revenue", "vote_count", "popularity", "status",
 ]
+CATALOGUE_SCHEMA = (
+    "movie_id bigint, ingest_date date, title string, release_date date, budget bigint, revenue bigint, "
+    "vote_count bigint, popularity double, status string"
+)
+CATALOGUE_BUCKETS = 16
 
 
 def catalogue_rows(movie_details: DataFrame) -> DataFrame:
@@ -38,17 +44,6 @@ def newest_per_title(rows: DataFrame) -> DataFrame:
     return best.select("movie_id", *[F.col(f"r.{c}").alias(c) for c in others])
 
 
-def upsert_run(catalogue: DataFrame | None, run_rows: DataFrame) -> DataFrame:
-    """Merge one enrichment run into the catalogue: newer documents replace older ones.
-
-    Titles absent from the run keep their stored row.
-    """
-    merged = run_rows if catalogue is None else catalogue.select(*CATALOGUE_COLUMNS).unionByName(
-        run_rows.select(*CATALOGUE_COLUMNS)
-    )
-    return newest_per_title(merged)
-
-
 TRACKED_FACTS = ["title", "release_date", "budget", "revenue", "runtime", "status"]
 
 
@@ -85,32 +80,35 @@ def details_history_versions(movie_details: DataFrame) -> DataFrame:
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
-def newest_version(spark: SparkSession, root: str) -> str | None:
-    """The newest catalogue version under ``root`` that was written whole, if any."""
-    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/version=*/_SUCCESS")
-    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
-    return max((f.getPath().getParent().toString() for f in found or []), default=None)
+def merge_into_catalogue(store: Store, rows: DataFrame, load: str, buckets: int = CATALOGUE_BUCKETS) -> None:
+    """Merge one load into the stored catalogue, unless that was done before.
 
+    Newer documents replace older ones, titles absent from the load keep their row, and
+    only buckets with a title of the load are rewritten.  Loads may come in any order.
+    """
+    if load in store.newest().notes:
+        return
+    parts = store.merge("catalogue", rows.select(*CATALOGUE_COLUMNS), ["movie_id"], newest_per_title, buckets)
+    store.publish({"catalogue": parts}, {load: "merged"})
 
-def changed_key_upsert(movie_details: DataFrame, root: str) -> DataFrame:
+
+def stored_catalogue(store: Store) -> DataFrame:
+    """The catalogue as last published."""
+    return store.read(store.newest().tables.get("catalogue", {}), CATALOGUE_SCHEMA)
+
+
+def changed_key_upsert(movie_details: DataFrame, root: str, buckets: int = CATALOGUE_BUCKETS) -> DataFrame:
     """Apply every enrichment run in date order, each upserting the catalogue by title id.
 
-    Each merge is written to a new version folder under ``root``, never over the version it
-    reads.  A version counts once it is complete, so a rerun after a crash starts from the
-    last whole one.
+    Runs that the catalogue under ``root`` already holds are skipped; one that lands late is
+    merged like any other.  Each merge is published when it is whole, so a rerun after a
+    crash starts from the last one.
     """
-    spark = movie_details.sparkSession
+    store = Store(movie_details.sparkSession, root)
     run_dates = [r[0] for r in movie_details.select("ingest_date").distinct().orderBy("ingest_date").collect()]
-    path = newest_version(spark, root)
-    current = spark.read.parquet(path) if path else None
-    done = current.agg(F.max("ingest_date")).first()[0] if path else None
-    for run_date in run_dates:
-        if done is not None and done >= run_date:
-            continue
-        run_rows = catalogue_rows(movie_details.where(F.col("ingest_date") == F.lit(run_date)))
-        path = f"{root}/version={run_date.isoformat()}"
-        upsert_run(current, run_rows).write.mode("overwrite").parquet(path)
-        current = spark.read.parquet(path)
-    if current is None:
+    if not run_dates and not store.newest().number:
         raise ValueError("no enrichment runs to merge")
-    return current.select(*CATALOGUE_COLUMNS)
+    for run_date in run_dates:
+        rows = catalogue_rows(movie_details.where(F.col("ingest_date") == F.lit(run_date)))
+        merge_into_catalogue(store, rows, f"run {run_date}", buckets)
+    return stored_catalogue(store)

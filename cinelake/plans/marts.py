@@ -56,6 +56,7 @@ def financed_movies(movies: DataFrame) -> DataFrame:
 
 
 FINANCIAL_COLUMNS = ["movie_id", "title", "release_date", "budget", "revenue", "profit", "roi"]
+FINANCIAL_SCHEMA = "movie_id bigint, title string, release_date date, budget bigint, revenue bigint, profit bigint, roi double"
 
 
 def mart_movie_financials(movies: DataFrame) -> DataFrame:

@@ -7,14 +7,18 @@ are thin: the logic lives in :mod:`cinelake.plans` and takes DataFrames.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.catalog import RawTables
 from cinelake.config import new_work_dir
-from cinelake.plans import analytics, approx, build, exports, follow_up, graphs, history, learning, lists, marts, profile, quality, upkeep
+from cinelake.plans import analytics, approx, build, exports, follow_up, graphs, history, incremental, learning, lists, marts, profile, quality, upkeep
+from cinelake.plans.mart_checks import stored_checks
 from cinelake.plans.staging import Staging, latest_date
 from cinelake.sources import loads
+from cinelake.sources.releases import Store
 
 
 def _staging(spark: SparkSession, base_dir: str) -> Staging:
@@ -146,6 +150,25 @@ def transform_build(spark: SparkSession, base_dir: str) -> DataFrame:
     return checks
 
 
+def mart_checks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build the twelve marts and report their defects as they are stored."""
+    store = Store(spark, new_work_dir(spark, "marts"))
+    build.write_marts(_staging(spark, base_dir), store)
+    return stored_checks(store)
+
+
+def incremental_marts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Marts as of the last run but one, brought up to date with the newest run and list days."""
+    raw, root = RawTables(spark, base_dir), new_work_dir(spark, "incremental")
+    run_date = latest_date(raw.movie_details)
+    before = F.col("ingest_date") < F.lit(run_date)
+    earlier = [t.where(before) for t in (raw.movie_details, raw.movie_credits)]
+    if earlier[0].take(1):
+        incremental.update_marts(incremental.Tables(spark, *earlier, raw.genre_list, raw.list_entries.where(before)), root)
+    store = incremental.update_marts(raw, root)
+    return reduce(DataFrame.unionByName, (incremental.long_form(n, m) for n, m in incremental.read_marts(store).items()))
+
+
 # Catalogue analytics
 
 

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.plans.history import CATALOGUE_COLUMNS, catalogue_rows, upsert_run
+from cinelake.plans.history import catalogue_rows, merge_into_catalogue, stored_catalogue
+from cinelake.sources.releases import Store
 from cinelake.streaming.sinks import read_upsert_log, run_to_completion, upsert_log_writer
 
 # Event times are cut to midnight, so a row four days and some hours late needs a fifth day.
@@ -131,27 +132,17 @@ def export_stream_threshold_crossings(
 def details_stream_latest(spark: SparkSession, source: str, schema, work_dir: str) -> DataFrame:
     """Keep a keyed catalogue current as details documents arrive.
 
-    Micro-batch N merges its rows into version N-1 and writes version N to its own
-    folder (a replayed batch rewrites the same folder from the same input), then moves
-    the ``_current`` pointer.  A stored row is replaced only by one with an equal or
-    later ``ingest_date``.
+    Each micro-batch is merged into the buckets of its titles and then published; a
+    replayed batch is known by its number and skipped.  A stored row is replaced only by
+    one with an equal or later ``ingest_date``.
     """
     root = f"{work_dir}/catalogue"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        previous = None
-        if batch_id > 0:
-            previous = session.read.parquet(f"{root}/version={batch_id - 1}")
-        merged = upsert_run(previous, catalogue_rows(batch))
-        merged.write.mode("overwrite").parquet(f"{root}/version={batch_id}")
-        session.createDataFrame([(batch_id,)], "version bigint").coalesce(1).write.mode("overwrite").parquet(
-            f"{root}/_current"
-        )
+        merge_into_catalogue(Store(batch.sparkSession, root), catalogue_rows(batch), f"batch {batch_id}")
 
     run_to_completion(
         _stream(spark, source, schema).writeStream.option("checkpointLocation", f"{work_dir}/checkpoint-catalogue")
         .foreachBatch(merge)
     )
-    version = spark.read.parquet(f"{root}/_current").first()["version"]
-    return spark.read.parquet(f"{root}/version={version}").select(*CATALOGUE_COLUMNS)
+    return stored_catalogue(Store(spark, root))

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinelake.functions import parse_iso_date
-from cinelake.plans import marts
+from cinelake.plans import analytics, lists, marts
 from cinelake.plans.staging import (
     stg_credits_cast,
     stg_credits_crew,
@@ -211,3 +211,24 @@ def test_plans_have_no_cartesian_product_or_python(spark, sf001, name):
     plan = getattr(runs, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in plan
+
+
+def test_trending_latest_keeps_each_list_to_its_newest_day(golden):
+    rows = lists.trending_latest(golden["trending"], golden["popular"], golden["movie_genres"], golden["genres"]).collect()
+    assert {tuple(r) for r in rows} == {
+        (1, "A", 80.0, "Action", "Trending"), (1, "A", 80.0, "Drama", "Trending"), (2, "B", 30.0, "Drama", "Popular"),
+    }
+
+
+def test_directors_of_titles_with_enough_votes(golden):
+    (row,) = marts.mart_director_performance(golden["crew"], golden["movies"], min_movies=2, min_votes=150).collect()
+    assert tuple(row)[:4] == ("Dee", 2, 7.0, 300) and math.isclose(row["avg_roi"], (-2 / 3 + 3) / 2)
+
+
+def test_country_growth_compares_with_the_year_before(spark):
+    years = [(2020, "FR", 9, 2), (2021, "FR", 9, 3), (2023, "FR", 9, 5), (2021, "BR", 9, 0), (2022, "BR", 9, 4)]
+    frame = spark.createDataFrame(years, "release_year bigint, country_name string, total_movies bigint, non_us_pt_movies bigint")
+    assert {tuple(r) for r in analytics.country_growth(frame).collect()} == {
+        (2020, "FR", 2, None, None), (2021, "FR", 3, 2, 0.5), (2023, "FR", 5, None, None),
+        (2021, "BR", 0, None, None), (2022, "BR", 4, 0, None),
+    }

@@ -203,3 +203,44 @@ def test_staging_views_register_by_name(spark, sf0001):
 
     Staging.of(RawTables(spark, sf0001)).register_views()
     assert spark.sql("select count(*) from stg_movie_genres").first()[0] > 0
+
+
+def test_a_lost_task_asks_only_for_what_it_had_not_saved(spark, scratch_dir):
+    import pytest
+
+    from cinelake.sources.enrichment import fetch_outcomes, run_enrichment
+
+    asked = os.path.join(scratch_dir, "asked")
+    os.mkdir(asked)
+
+    def fetch(kind, movie_id):
+        # A made-up service that writes down each request; the task dies at its first request for the credits of id 70.
+        with open(f"{asked}/{kind}-{movie_id}", "a") as f:
+            f.write("x")
+        if (kind, movie_id) == ("credits", 70) and os.path.getsize(f"{asked}/credits-70") == 1:
+            raise SystemExit
+        if movie_id == 5:
+            raise LookupError("not found")
+        return f'{{"id": {movie_id}}}'
+
+    ids, log = spark.range(1, 101).toDF("movie_id"), os.path.join(scratch_dir, "log")
+    options = {"chunks": 1, "partitions": 1, "requests_per_second": 1e6, "first_wait": 0.0, "save_every": 1}
+    with pytest.raises(Exception):  # a local session does not try a task again
+        run_enrichment(ids, fetch, log, **options)
+    saved = {(r["kind"], r["movie_id"]) for r in spark.read.parquet(log).collect()}
+    assert len(saved) >= 100
+    assert run_enrichment(ids, fetch, log, **options)
+    repeated = {name for name in os.listdir(asked) if os.path.getsize(f"{asked}/{name}") > 1}
+    assert "credits-70" in repeated and not repeated & {f"{kind}-{i}" for kind, i in saved if i != 5}
+    outcomes = fetch_outcomes(spark, log)
+    assert outcomes.count() == 100 and outcomes.where("details_loaded and credits_loaded").count() == 99
+    assert spark.read.parquet(log).count() == 199
+
+
+def test_a_task_skips_what_an_earlier_attempt_saved(scratch_dir):
+    from cinelake.sources.enrichment import FetchLog
+
+    log = FetchLog(scratch_dir, "run", 3)
+    log.save([(1, "details", "{}", None, 1), (2, "details", None, "LookupError: gone", 3)])
+    assert FetchLog(scratch_dir, "run", 3).saved() == {(1, "details"): True, (2, "details"): False}
+    assert FetchLog(scratch_dir, "run", 4).saved() == FetchLog(scratch_dir, "other", 3).saved() == {}

@@ -12,6 +12,7 @@ from cinelake.plans import history
 from cinelake.plans.profile import staging_profile
 from cinelake.plans.staging import Staging
 from cinelake.plans.upkeep import hot_fields_refresh, withdrawn_titles_removal
+from cinelake.sources.releases import Store
 
 DETAILS = (
     "id bigint, ingest_date date, title string, budget bigint, revenue bigint, "
@@ -75,9 +76,34 @@ def test_profile_counts_every_column_of_every_view(spark, sf0001):
             assert got[view, column] == tuple(one), (view, column)
 
 
-def test_merge_goes_on_from_the_last_whole_version(spark, scratch_dir):
-    details = _details(spark).withColumns({"release_date": F.lit("2020-01-01"), "status": F.lit("Released")})
+def _catalogue_details(spark):
+    return _details(spark).withColumns({"release_date": F.lit("2020-01-01"), "status": F.lit("Released")})
+
+
+def test_merge_goes_on_from_the_last_whole_release(spark, scratch_dir):
+    details = _catalogue_details(spark)
     history.changed_key_upsert(details.where(F.col("ingest_date") == JUNE), scratch_dir)
-    os.mkdir(f"{scratch_dir}/version={JULY}")  # a merge that broke off left a folder without its mark
+    os.mkdir(f"{scratch_dir}/releases/release=0000000002")  # a merge that broke off left a folder without its mark
+    merged = history.changed_key_upsert(details, scratch_dir)
+    assert sorted((r["movie_id"], r["title"]) for r in merged.collect()) == [(1, "One"), (2, "Two"), (3, "Three")]
+
+
+def test_a_run_that_lands_late_reaches_the_catalogue(spark, scratch_dir):
+    details = _catalogue_details(spark)
+    history.changed_key_upsert(details.where(F.col("ingest_date") == JULY), scratch_dir)
     merged = history.changed_key_upsert(details, scratch_dir)
     assert sorted((r["movie_id"], r["title"]) for r in merged.collect()) == [(1, "One"), (2, "Two"), (3, "Three")]
+
+
+def test_a_merge_rewrites_only_the_buckets_of_its_titles(spark, scratch_dir):
+    rows = history.catalogue_rows(_catalogue_details(spark).where("id = 2"))
+    many = rows.drop("movie_id").crossJoin(spark.range(1000).toDF("movie_id"))
+    store = Store(spark, scratch_dir)
+    history.merge_into_catalogue(store, many, "first", buckets=64)
+    before = store.newest().tables["catalogue"]
+    history.merge_into_catalogue(store, rows.withColumn("title", F.lit("Two!")), "second", buckets=64)
+    after = store.newest().tables["catalogue"]
+    assert len(before) == 64 and sum(before[b] != after[b] for b in before) == 1
+    assert history.stored_catalogue(store).count() == 1000
+    history.merge_into_catalogue(store, many, "second", buckets=64)  # known by its name
+    assert store.newest().tables["catalogue"] == after
