@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.config import new_work_dir
+from cinelake.operators.skew import join_facts
 
 
 class _Rounds:
@@ -54,27 +55,29 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     hands over its smaller neighbours likewise.  The edges never outnumber the input's, and
     the number of rounds grows with the logarithm of the graph, however long its chains.
     Edges with a null end are ignored; a node linked only to itself is its own component.
+    A node with many neighbours, such as the smallest of a giant component, is handled where
+    its edges lie.
     """
     rounds = _Rounds(edges.sparkSession, "components")
     ends = edges.where(F.col(a).isNotNull() & F.col(b).isNotNull())
     links = rounds.store(ends.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct())
     alone = links.where(F.col("high") == F.col("low")).select("low")
     links = links.where(F.col("high") > F.col("low"))
-    state = None
+    state, n = None, links.count()
     while True:
         both = links.select("high", "low").union(links.select("low", "high")).toDF("node", "other")
-        least = both.groupBy("node").agg(F.least(F.min("other"), F.first("node")).alias("least"))
-        large = both.join(least, "node").where(F.col("other") > F.col("node")).select(F.col("other").alias("high"), F.col("least").alias("low"))
+        least = both.groupBy("node").agg(F.least(F.min("other"), F.first("node")).alias("least"), F.count(F.lit(1)).alias("n"))
+        large = join_facts(both, least, "node", 2 * n).where(F.col("other") > F.col("node")).select(F.col("other").alias("high"), F.col("least").alias("low"))
         large = large.distinct()
-        least = large.groupBy("high").agg(F.min("low").alias("least"))
-        small = large.join(least, "high").select(
+        least = large.groupBy("high").agg(F.min("low").alias("least"), F.count(F.lit(1)).alias("n"))
+        small = join_facts(large, least, "high", n).select(
             F.explode(F.array(F.struct("high", "least"), F.struct(F.col("low").alias("high"), "least"))).alias("e")
         )
         links = rounds.replace(small.select(F.col("e.high").alias("high"), F.col("e.least").alias("low")).where("high > low").distinct())
         new = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("high", "low") % (1 << 40))).first()
         if new == state:
             break
-        state = new
+        state, n = new, new[0]
     nodes = links.select(F.col("high").alias("node"), F.col("low").alias("component_id"))
     roots = links.select("low").union(alone).distinct()
     own = roots.join(nodes.select("node"), F.col("low") == F.col("node"), "left_anti")
