@@ -23,18 +23,21 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.config import new_work_dir
 from cinelake.llm.words import bounded, inside, mix, split_words, windows
 from cinelake.operators.graph import connected_components
+from cinelake.operators.membership import possible_members
+from cinelake.operators.skew import join_facts
 
 SHINGLE = 3
 SIMILARITY_PERCENT = 85
 COORDINATES = 192
 MISSED = 1e-6
 TILE_ROWS, TILE_SHINGLES = 1024, 1 << 21
+LED_ROWS = 512
 _UNIVERSE = 1 << 20
 _BLOCK = 1 << 13
 
@@ -142,6 +145,15 @@ def _compare(percent: int):
     return compare
 
 
+def _sum(counted: DataFrame) -> int:
+    return counted.agg(F.sum("n")).first()[0] or 0
+
+
+def _every(tiles: str) -> Column:
+    """One row for each tile."""
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.col(tiles) - 1))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """Group the texts of ``docs`` (doc_id, text) that are linked by near-equal shingle sets.
 
@@ -170,21 +182,27 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int
             _signatures(shingle, *band_shape(percent)),
             f"doc_id {id_type}, n_shingles long, mark long, other_mark long, bands array<long>",
         ),
-    )
-    usable = signed.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
-    copies = ["n_shingles", "mark", "other_mark"]
-    firsts = usable.groupBy(copies).agg(F.min("doc_id").alias("first"))
-    different = usable.join(firsts, [*(usable[c] == firsts[c] for c in copies), usable["doc_id"] == firsts["first"]], "left_semi")
-    banded = different.select(F.col("doc_id").alias("id"), usable["n_shingles"].alias("size"), F.explode("bands").alias("band")).distinct()
-    leaders = banded.groupBy("band").agg(F.min(F.struct("id", "size")).alias("leader"), F.count(F.lit(1)).alias("members"))
-    led = banded.join(leaders.where("members > 1"), "band").where(F.col("id") != F.col("leader.id"))
+    ).withColumn("copy", F.struct("n_shingles", "mark", "other_mark"))
+    is_usable = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
+    usable = signed.where(is_usable)
+    firsts = stored("firsts", usable.groupBy("copy").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")))
+    different = usable.join(firsts.select("copy", F.col("first").alias("doc_id")), ["copy", "doc_id"], "left_semi")
+    banded = different.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), F.explode("bands").alias("band")).distinct()
+    leaders = banded.groupBy("band").agg(F.min(F.struct("id", "size")).alias("leader"), F.count(F.lit(1)).alias("n"))
+    leaders = stored("leaders", leaders.where("n > 1"))
+    led = join_facts(banded, leaders, "band", _sum(leaders)).where(F.col("id") != F.col("leader.id"))
     families = stored("families", led.select("leader.id", "leader.size", "id", "size").distinct().toDF("a", "a_size", "b", "b_size"))
+    n_members = families.count()
     members = families.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored("sets", docs.join(members, "doc_id", "left_semi").mapInArrow(_sets(shingle), f"id {id_type}, shingles array<long>"))
-    sets = sets.dropDuplicates(["id"])
-
-    similar = F.least("a_size", "b_size") * 100 >= F.greatest("a_size", "b_size") * percent
-    both = families.where(similar).join(sets.toDF("a", "a_set"), "a").join(sets.toDF("b", "b_set"), "b")
+    texts = possible_members(docs, members, "doc_id").join(members, "doc_id", "left_semi")
+    sets = stored("sets", texts.mapInArrow(_sets(shingle), f"id {id_type}, shingles array<long>")).dropDuplicates(["id"])
+
+    # A leader's set goes out once for every tile of its members.
+    similar = families.where(F.least("a_size", "b_size") * 100 >= F.greatest("a_size", "b_size") * percent)
+    tiles = similar.groupBy("a").agg(F.count(F.lit(1)).alias("n")).withColumn("tiles", F.ceil(F.col("n") / LED_ROWS))
+    tiled = join_facts(similar, tiles, "a", n_members).withColumn("tile", F.pmod(F.xxhash64("b"), F.col("tiles"))).drop("tiles")
+    leading = tiles.join(sets.toDF("a", "a_set"), "a").select("a", "a_set", _every("tiles").alias("tile"))
+    both = tiled.join(sets.toDF("b", "b_set"), "b").join(leading, ["a", "tile"])
     common = F.size(F.array_intersect("a_set", "b_set"))
     links = stored("links", both.where(common * 100 >= (F.col("a_size") + F.col("b_size") - common) * percent).select("a", "b"))
     groups = connected_components(links, "a", "b").toDF("id", "group")
@@ -192,20 +210,16 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int
     rest = families.select("a", F.col("b").alias("id"), F.col("b_size").alias("size")).join(groups, "id", "left")
     rest = stored("grouped", rest.select("a", "id", "size", F.coalesce("group", "id").alias("group")))
     tiles = F.ceil(F.greatest(F.count(F.lit(1)) / TILE_ROWS, F.sum("size") / TILE_SHINGLES)).alias("tiles")
-    several = rest.groupBy("a").agg(tiles, F.min("group").alias("x"), F.max("group").alias("y")).where("x != y")
-    own = F.pmod(F.xxhash64("id"), F.col("tiles"))
-    rest = rest.join(several.select("a", "tiles"), "a").withColumn("own", own)
-    rest = rest.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
+    several = rest.groupBy("a").agg(tiles, F.count(F.lit(1)).alias("n"), F.min("group").alias("x"), F.max("group").alias("y")).where("x != y")
+    rest = join_facts(rest, several.select("a", "tiles", "n"), "a", n_members)
+    rest = rest.withColumn("own", F.pmod(F.xxhash64("id"), F.col("tiles"))).withColumn("other", _every("tiles"))
     rest = rest.select("a", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "id", "group")
     tiled = rest.join(sets, "id").groupBy("a", "low", "high")
     more = stored("more-links", tiled.applyInArrow(_compare(percent), f"a {id_type}, b {id_type}"))
-    groups = connected_components(links.union(more), "a", "b").toDF("id", "group")
-    groups = firsts.join(groups.withColumnRenamed("id", "first"), "first", "left")
-    groups = groups.select(*copies, F.coalesce("group", "first").alias("component"))
-    component = F.coalesce("component", "doc_id")
-    return signed.join(groups, copies, "left").select(
-        "doc_id",
-        "n_shingles",
-        F.when(F.col("doc_id").isNotNull(), component).alias("component_id"),
-        F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"),
-    )
+    groups = connected_components(links.union(more), "a", "b").toDF("first", "group")
+
+    named = firsts.join(groups, "first", "left").select("copy", "n", F.coalesce("group", "first").alias("component_id"))
+    found = join_facts(usable.select("doc_id", "n_shingles", "copy"), named, "copy", _sum(firsts))
+    kept = (F.col("doc_id") == F.col("component_id")).alias("kept")
+    alone = signed.where(~is_usable).select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"), F.lit(True).alias("kept"))
+    return found.select("doc_id", "n_shingles", "component_id", kept).union(alone)

@@ -14,15 +14,17 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.llm.words import Words, bounded, inside, repeated, split_words, windows
+from cinelake.operators.membership import possible_members
 
 BUCKET_BITS = 16
 THRESHOLD = -0.15
 PRIOR_GRAMS = 10_000
-_PARTS = 16
+_PARTS, _BRANCHES = 16, 256
 _SYMBOLS = np.zeros(256, np.int64)
 _SYMBOLS[list(b"#*$%&|<>")] = 1
 
@@ -35,16 +37,20 @@ def _grams(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return (keys >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), np.concatenate([owner, owner[: len(pair)][pair]])
 
 
-def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals = np.zeros((2, 1 << BUCKET_BITS), np.int64)
-    for batch in bounded(batches):
-        buckets, owner = _grams(split_words(batch["text"]))
-        totals[0] += np.bincount(buckets, minlength=1 << BUCKET_BITS)
-        trusted = batch["trusted"].to_numpy(zero_copy_only=False).astype(bool)
-        totals[1] += np.bincount(buckets[trusted[owner]], minlength=1 << BUCKET_BITS)
-    if totals.any():
-        parts = [p.tobytes() for p in np.split(totals, _PARTS, axis=1)]
-        yield pa.RecordBatch.from_arrays([pa.array(range(_PARTS), pa.int32()), pa.array(parts, pa.binary())], ["part", "counts"])
+def _count(first_part: int):
+    """The gram counts of a task, in parts from ``first_part`` on, and the branch that merges them."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << BUCKET_BITS, np.int64)
+        for batch in bounded(batches):
+            total += np.bincount(_grams(split_words(batch["text"]))[0], minlength=1 << BUCKET_BITS)
+        if total.any():
+            numbers = pa.array(range(first_part, first_part + _PARTS), pa.int32())
+            branch = pa.array([TaskContext.get().partitionId() % _BRANCHES] * _PARTS, pa.int32())
+            counts = pa.array([p.tobytes() for p in np.split(total, _PARTS)], pa.binary())
+            yield pa.RecordBatch.from_arrays([numbers, branch, counts], ["part", "branch", "counts"])
+
+    return count
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,12 +116,13 @@ def resembling_trusted(docs: DataFrame, trusted: DataFrame, threshold: float = T
     """
     ids = trusted.select("doc_id").where("doc_id is not null").distinct()
     docs = docs.select("doc_id", "text")
-    marked = docs.join(ids.withColumn("trusted", F.lit(True)), "doc_id", "left")
-    counted = marked.select("text", F.coalesce("trusted", F.lit(False)).alias("trusted")).mapInArrow(_count, "part int, counts binary")
-    parts = sorted(counted.groupBy("part").applyInArrow(_merge, "part int, counts binary").collect())
-    totals = np.zeros((2, 1 << BUCKET_BITS))
-    if parts:
-        totals = np.concatenate([np.frombuffer(p["counts"], np.int64).reshape(2, -1) for p in parts], axis=1).astype(float)
+    learned = possible_members(docs, ids, "doc_id").join(ids, "doc_id", "left_semi")
+    counted = (rows.select("text").mapInArrow(_count(i * _PARTS), "part int, branch int, counts binary") for i, rows in enumerate((docs, learned)))
+    merged = next(counted).union(next(counted)).groupBy("part", "branch").applyInArrow(_merge, "part int, counts binary")
+    totals = np.zeros((2, _PARTS, (1 << BUCKET_BITS) // _PARTS))
+    for part, counts in merged.groupBy("part").applyInArrow(_merge, "part int, counts binary").collect():
+        totals[divmod(part, _PARTS)] = np.frombuffer(counts, np.int64)
+    totals = totals.reshape(2, -1)
     # The trusted counts are smoothed towards the corpus, so that few of them say little.
     corpus = (totals[0] + 1e-3) / (totals[0] + 1e-3).sum()
     ratios = np.log((totals[1] + PRIOR_GRAMS * corpus) / (totals[1].sum() + PRIOR_GRAMS) / corpus)
