@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from cinelake.config import new_work_dir
 from cinelake.llm.words import bounded, inside, mix, split_words, windows
 from cinelake.operators.graph import connected_components
-from cinelake.operators.membership import possible_members
+from cinelake.operators.membership import members
 from cinelake.operators.skew import join_facts
 
 SHINGLE = 3
@@ -193,8 +193,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int
     led = join_facts(banded, leaders, "band", _sum(leaders)).where(F.col("id") != F.col("leader.id"))
     families = stored("families", led.select("leader.id", "leader.size", "id", "size").distinct().toDF("a", "a_size", "b", "b_size"))
     n_members = families.count()
-    members = families.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = possible_members(docs, members, "doc_id").join(members, "doc_id", "left_semi")
+    texts = members(docs, families.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "doc_id")
     sets = stored("sets", texts.mapInArrow(_sets(shingle), f"id {id_type}, shingles array<long>")).dropDuplicates(["id"])
 
     # A leader's set goes out once for every tile of its members.

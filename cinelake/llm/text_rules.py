@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.llm.words import Words, bounded, inside, repeated, split_words, windows
-from cinelake.operators.membership import possible_members
+from cinelake.operators.membership import members
 
 BUCKET_BITS = 16
 THRESHOLD = -0.15
@@ -116,7 +116,7 @@ def resembling_trusted(docs: DataFrame, trusted: DataFrame, threshold: float = T
     """
     ids = trusted.select("doc_id").where("doc_id is not null").distinct()
     docs = docs.select("doc_id", "text")
-    learned = possible_members(docs, ids, "doc_id").join(ids, "doc_id", "left_semi")
+    learned = members(docs, ids, "doc_id")
     counted = (rows.select("text").mapInArrow(_count(i * _PARTS), "part int, branch int, counts binary") for i, rows in enumerate((docs, learned)))
     merged = next(counted).union(next(counted)).groupBy("part", "branch").applyInArrow(_merge, "part int, counts binary")
     totals = np.zeros((2, _PARTS, (1 << BUCKET_BITS) // _PARTS))
