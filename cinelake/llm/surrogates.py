@@ -31,8 +31,19 @@ from cinelake.llm.words import bounded
 
 # Given names by (script, gender); honorifics tell the gender where a name alone does not.
 GIVEN_NAMES = {
-    ("latin", "female"): "Alice Anna Carla Clara Claudia Elena Emily Emma Helen Julia Laura Linda Lucia Maria Martha Monika Paula Sabine Sarah Sophie".split(),
-    ("latin", "male"): "Albert Andreas Carlos Daniel David Felix George James Jürgen Klaus Louis Martin Michael Pablo Peter Pierre Robert Stefan Thomas William".split(),
+    ("latin", "female"): (
+        "Alice Ana Anna Barbara Camille Carla Carmen Caroline Catherine Christine Clara Claudia Elena Elizabeth Emily "
+        "Emma Eva Fatima Hannah Helen Ingrid Isabel Jennifer Jessica Julia Julie Karen Kate Katherine Laura Lena "
+        "Linda Lisa Lucia Lucy Margaret Maria Marie Martha Mary Monika Nicole Nina Olivia Patricia Paula Petra Rachel "
+        "Rebecca Rosa Ruth Sabine Sandra Sara Sarah Sofia Sophie Susan Teresa Ursula"
+    ).split(),
+    ("latin", "male"): (
+        "Adam Albert Alexander Andreas Andrew Anthony Antonio Benjamin Bernd Carlos Charles Christian Christopher "
+        "Daniel David Dieter Edward Felix Frank George Hans Henry Jack Jacob James Jan Jean John Jorge Joseph José "
+        "Juan Jürgen Kevin Klaus Louis Lucas Luis Luke Manuel Mark Martin Matthew Max Michael Miguel Nicolas Oliver "
+        "Pablo Patrick Paul Peter Philippe Pierre Richard Robert Simon Stefan Stephen Steven Thomas Tim Tobias Ulrich "
+        "William Wolfgang"
+    ).split(),
     ("cyrillic", "female"): "Анна Вера Дарья Елена Ирина Мария Наталья Ольга Светлана Татьяна".split(),
     ("cyrillic", "male"): "Алексей Андрей Борис Виктор Дмитрий Иван Максим Николай Павел Сергей".split(),
 }
@@ -84,9 +95,11 @@ _NUMBERED = re.compile(
         ]
     )
 )
+# What people write before a full name.
+_TOLD = "[Mm]y name is|[Mm]ein Name ist|[Jj]e m'appelle|[Mm]e llamo|[Mm]i nombre es"
 _PART = rf"{_LINK}(?!(?:{_TITLES}|Herrn)\b){_CAPITAL}(?!\w)"
 _NAMED = re.compile(
-    rf"(?<!\w)(?:(?P<title>{_TITLES})\.? +(?:(?:{_TITLES})\.? +)*(?P<titled>{_PART}(?: {_PART})*)|(?P<given>(?:{'|'.join(_GENDER)})(?:-{_CAPITAL})?(?: {_PART})+))"
+    rf"(?<!\w)(?:(?:{_TOLD}) (?P<told>{_PART}(?: {_PART})+)|(?P<title>{_TITLES})\.? +(?:(?:{_TITLES})\.? +)*(?P<titled>{_PART}(?: {_PART})*)|(?P<given>(?:{'|'.join(_GENDER)})(?:-{_CAPITAL})?(?: {_PART})+))"
 )
 _NAME = re.compile(r"(?<!\w)[A-ZÀ-ÞА-ЯЁ]\w+")
 _PERSONAL = re.compile(r"[@\d]")
@@ -134,7 +147,7 @@ def find_entities(text: str | None) -> list[Entity]:
     names: dict[str, tuple[str, str]] = {}
     for m in _NAMED.finditer(text):
         gender = next((g for g, ts in HONORIFICS.items() if m["title"] in ts), None)
-        parts = _NAME.findall(m["titled"] or m["given"])
+        parts = _NAME.findall(m["told"] or m["titled"] or m["given"])
         for i, name in enumerate(parts):
             kind = "given" if name in _GENDER else "surname"
             if gender in ("female", "male"):
@@ -254,8 +267,8 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     """Replace the entities in every text of ``docs`` (doc_id, text and any further columns).
 
     Finds e-mail and IP addresses, phone, card, account and social-security numbers, keys and
-    passwords, and names: those after an honorific or a common given name, and every other
-    mention of them in the same text.  Returns all columns, with
+    passwords, and names: those after an honorific, a common given name or words such as
+    "my name is", and every other mention of them in the same text.  Returns all columns, with
     text changed and n_replaced (entities in it); a column of that name is replaced.  The same
     ``key`` gives the same surrogates again; keep it secret, or discard it.
 

@@ -395,7 +395,10 @@ def test_titles_tell_the_gender_of_unlisted_given_names():
         new = _replaced(text).split()
         assert new[0] == text.split()[0] and not set(new[1:]) & set(text.split())
         assert new[1].endswith(tuple(surrogates.GIVEN_ENDINGS[surrogates._script(new[1]), kind]))
-    assert len({surrogates.surrogate("given", n, "key") for n in surrogates.GIVEN_NAMES["latin", "male"]}) == 20
+    for names in surrogates.GIVEN_NAMES.values():
+        new = [surrogates.surrogate("given", n, "key") for n in names]
+        assert sorted(new) == sorted(names) and all(a != b for a, b in zip(new, names, strict=True))
+    assert not {"John", "Miller", "Kate", "Brown", "Zed", "Quill"} & set(_replaced("John Miller met Kate Brown. My name is Zed Quill.").replace(".", "").split())
 
 
 def test_counts_beyond_32_bits_travel_whole():
