@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from cinelake import runs
 from cinelake.catalog import RawTables
 from cinelake.operators.graph import bipartite_components, bipartite_pagerank, connected_components
+from cinelake.operators.membership import members, possible_members
+from cinelake.operators.skew import join_facts
 from cinelake.plans import build, marts
 from cinelake.plans.learning import list_popularity_forecast
 from cinelake.plans.lists import best_entry_per_title
@@ -248,3 +250,19 @@ def test_a_chain_of_a_thousand_links_is_one_component(spark):
     chain = spark.range(1000).selectExpr("id as a", "id + 1 as b")
     found = connected_components(chain, "a", "b").collect()
     assert len(found) == 1001 and {r["component_id"] for r in found} == {0}
+
+
+def test_a_filter_keeps_all_members(spark):
+    rows = spark.range(5000).selectExpr("id as k", "'x' as text").union(spark.createDataFrame([(None, "x"), (7, "again")], "k long, text string"))
+    keys = spark.range(0, 5000, 7).toDF("k")
+    for bits in (1 << 10, 1 << 25):
+        found = possible_members(rows, keys, "k", bits)
+        assert found.join(keys, "k").count() == keys.count() + 1 and found.columns == rows.columns
+    assert sorted(map(tuple, members(rows, keys, "k").collect())) == sorted(map(tuple, rows.join(keys, "k").collect()))
+
+
+def test_facts_of_hot_keys_reach_every_row(spark):
+    rows = spark.range(6000).selectExpr("if(id < 4000, 1, id % 50) as k", "id")
+    facts = rows.groupBy("k").count().selectExpr("k", "count as n", "k * 10 as fact")
+    found = join_facts(rows, facts, "k", 6000).select("k", "id", "fact").collect()
+    assert len(found) == 6000 and all(r["fact"] == 10 * r["k"] for r in found)
