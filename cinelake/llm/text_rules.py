@@ -11,6 +11,7 @@ Both counts cover every document that they describe.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.llm.words import Words, bounded, inside, repeated, split_words, windows
-from cinelake.operators.membership import members
+from cinelake.operators.membership import members, possible_members
 
 BUCKET_BITS = 16
 THRESHOLD = -0.15
@@ -116,13 +117,20 @@ def resembling_trusted(docs: DataFrame, trusted: DataFrame, threshold: float = T
     """
     ids = trusted.select("doc_id").where("doc_id is not null").distinct()
     docs = docs.select("doc_id", "text")
-    learned = members(docs, ids, "doc_id")
-    counted = (rows.select("text").mapInArrow(_count(i * _PARTS), "part int, branch int, counts binary") for i, rows in enumerate((docs, learned)))
-    merged = next(counted).union(next(counted)).groupBy("part", "branch").applyInArrow(_merge, "part int, counts binary")
-    totals = np.zeros((2, _PARTS, (1 << BUCKET_BITS) // _PARTS))
+    # Texts that a filter takes for trusted are counted where they lie; the few taken by
+    # mistake are counted apart and subtracted, so that only these travel.
+    likely = possible_members(docs, ids, "doc_id")
+    mistaken = members(docs, likely.select("doc_id").distinct().join(ids, "doc_id", "left_anti"), "doc_id")
+    counted = (
+        rows.select("text").mapInArrow(_count(i * _PARTS), "part int, branch int, counts binary")
+        for i, rows in enumerate((docs, likely, mistaken))
+    )
+    merged = reduce(DataFrame.union, counted).groupBy("part", "branch").applyInArrow(_merge, "part int, counts binary")
+    totals = np.zeros((3, _PARTS, (1 << BUCKET_BITS) // _PARTS))
     for part, counts in merged.groupBy("part").applyInArrow(_merge, "part int, counts binary").collect():
         totals[divmod(part, _PARTS)] = np.frombuffer(counts, np.int64)
-    totals = totals.reshape(2, -1)
+    totals = totals.reshape(3, -1)
+    totals[1] -= totals[2]
     # The trusted counts are smoothed towards the corpus, so that few of them say little.
     corpus = (totals[0] + 1e-3) / (totals[0] + 1e-3).sum()
     ratios = np.log((totals[1] + PRIOR_GRAMS * corpus) / (totals[1].sum() + PRIOR_GRAMS) / corpus)
