@@ -73,6 +73,16 @@ class Store:
         df.write.parquet(f"{self.root}/{folder}")
         return {0: folder}
 
+    def replace_parts(self, name: str, df: DataFrame, part: str) -> dict[int, str]:
+        """Write the parts that ``df`` has rows of aside, each as a whole; other parts stay.
+
+        ``part`` is an integer column, such as the number of a day.
+        """
+        folder = self._folder(name)
+        df.hint("rebalance", part).write.partitionBy(part).parquet(f"{self.root}/{folder}")
+        written = {int(p.rsplit("=", 1)[1]): f"{folder}/{part}={p.rsplit('=', 1)[1]}" for p in self._found(f"{folder}/{part}=*")}
+        return {**self.newest().tables.get(name, {}), **written}
+
     def merge(
         self, name: str, changes: DataFrame, key: list[str], combine: Callable[[DataFrame], DataFrame], buckets: int
     ) -> dict[int, str]:
