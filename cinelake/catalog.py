@@ -8,9 +8,12 @@ lists).  Reading is lazy; Spark prunes columns and pushes filters into each scan
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 TABLE_NAMES = ("movie_ids", "movie_details", "movie_credits", "genre_list", "list_entries", "enrichment_requests")
 
@@ -20,6 +23,22 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+def newest_in_footers(spark: SparkSession, base_dir: str, name: str, column: str) -> DataFrame:
+    """One row with the greatest value of a column, from the files' footers instead of their rows.
+
+    Only Spark's newer Parquet reader can do so; a session of its own turns it on, and the
+    caller's settings stay as they are.  That reader takes the wrong column's footer where a
+    nested column comes first, so tables with nested columns are refused.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.useV1SourceList", "")
+    session.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+    table = read_table(session, base_dir, name)
+    if any(isinstance(f.dataType, (ArrayType, MapType, StructType)) for f in table.schema):
+        raise ValueError(f"{name} has nested columns: read {column} from its rows")
+    return table.agg(F.max(column).alias("newest"))
+
+
 @dataclass(frozen=True)
 class RawTables:
     """Lazy handles on the six raw tables of one folder."""
@@ -27,6 +46,13 @@ class RawTables:
     spark: SparkSession
     base_dir: str
 
+    def newest_export(self) -> dt.date:
+        """The date of the newest ID export."""
+        newest = newest_in_footers(self.spark, self.base_dir, "movie_ids", "export_date").first()[0]
+        if newest is None:
+            raise ValueError("no export has landed")
+        return newest
+
     @property
     def movie_ids(self) -> DataFrame:
         return read_table(self.spark, self.base_dir, "movie_ids")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.functions import safe_ratio
+from cinelake.operators.distinct import distinct_bitmaps, distinct_counts, merged_bitmaps
 from cinelake.operators.ranking import rank_within, top_per_group
 from cinelake.plans.marts import genre_dimension, mart_trending_now
 
@@ -120,6 +121,23 @@ def list_overlap_daily(list_entries: DataFrame) -> DataFrame:
     )
 
 
+def list_reach(list_entries: DataFrame, work: str, windows: tuple[int, ...] = (7, 28)) -> DataFrame:
+    """Per list and loaded day: how many different titles it showed in the last days.
+
+    The entries are read once, into a bitmap of titles for each day, stored in the new
+    folder ``work``; every window then merges the bitmaps of its days.
+    """
+    distinct_bitmaps(list_entries, LIST_DAY, "id").write.parquet(work)
+    daily = list_entries.sparkSession.read.parquet(work)
+    days = daily.select(*LIST_DAY).distinct()
+    result = distinct_counts(daily, LIST_DAY, "titles_1d")
+    for length in windows:
+        later = F.explode(F.sequence("ingest_date", F.date_add("ingest_date", length - 1))).alias("ingest_date")
+        spread = daily.select("list_type", later, "part", "bitmap").join(days, LIST_DAY, "left_semi")
+        result = result.join(distinct_counts(merged_bitmaps(spread, LIST_DAY), LIST_DAY, f"titles_{length}d"), LIST_DAY)
+    return result
+
+
 def trending_streaks(list_entries: DataFrame) -> DataFrame:
     """Runs of consecutive calendar days each title stayed on each list (gaps and islands)."""
     days = list_entries.select("list_type", F.col("id").alias("movie_id"), "ingest_date").distinct()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cinelake.catalog import RawTables
 from cinelake.config import new_work_dir
-from cinelake.plans import analytics, approx, build, exports, follow_up, graphs, history, incremental, learning, lists, marts, profile, quality, upkeep
+from cinelake.plans import analytics, approx, build, exports, follow_up, graphs, history, incremental, learning, lists, marts, popularity, profile, quality, similar, upkeep
 from cinelake.plans.mart_checks import stored_checks
 from cinelake.plans.staging import Staging, latest_date
 from cinelake.sources import loads
@@ -267,8 +267,8 @@ def unknown_genre_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def enrichment_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
-    ids = RawTables(spark, base_dir).movie_ids
-    return analytics.enrichment_candidates(ids, latest_date(ids, "export_date"))
+    t = RawTables(spark, base_dir)
+    return analytics.enrichment_candidates(t.movie_ids, t.newest_export())
 
 
 # List analytics
@@ -300,6 +300,10 @@ def list_overlap_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     return lists.list_overlap_daily(RawTables(spark, base_dir).list_entries)
 
 
+def list_reach(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lists.list_reach(RawTables(spark, base_dir).list_entries, new_work_dir(spark, "reach"))
+
+
 def trending_streaks(spark: SparkSession, base_dir: str) -> DataFrame:
     return lists.trending_streaks(RawTables(spark, base_dir).list_entries)
 
@@ -418,3 +422,17 @@ def withdrawn_titles_removal(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def staging_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile.staging_profile(_staging(spark, base_dir))
+
+
+def popularity_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load every export, enrichment run and list day into a new store, and read the series."""
+    t, store = RawTables(spark, base_dir), Store(spark, new_work_dir(spark, "popularity"))
+    popularity.load_sightings(store, "export", t.movie_ids, "export_date")
+    popularity.load_sightings(store, "details", t.movie_details, "ingest_date")
+    popularity.load_sightings(store, "list", t.list_entries, "ingest_date", F.col("fetched_at"))
+    return popularity.popularity_history(store)
+
+
+def similar_titles(spark: SparkSession, base_dir: str) -> DataFrame:
+    s = _staging(spark, base_dir)
+    return similar.similar_titles(s.details_snapshot, s.credits_snapshot, new_work_dir(spark, "similar"))
