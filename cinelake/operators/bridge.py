@@ -21,9 +21,3 @@ def unnest_bridge(
     key_cols = [(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in keys.items()]
     zipped = F.arrays_zip(*[F.col(f"{array}.{src}").alias(out) for out, src in fields.items()])
     return df.select(*key_cols, F.inline(zipped))
-
-
-def unnest_values(df: DataFrame, keys: dict[str, Column | str], array: str, name: str) -> DataFrame:
-    """One row per element of an array of scalars, inner (null or empty gives no row)."""
-    key_cols = [(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in keys.items()]
-    return df.select(*key_cols, F.explode(F.col(array)).alias(name))

@@ -145,18 +145,6 @@ def quarantine_reason(df: DataFrame) -> Column:
     )
 
 
-def split_valid_details(details_snapshot: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(passing raw rows, quarantined rows with ``reason``) of a details snapshot."""
-    tagged = details_snapshot.withColumn("_reason", quarantine_reason(details_snapshot))
-    passed = tagged.where(F.col("_reason").isNull()).drop("_reason")
-    quarantined = tagged.where(F.col("_reason").isNotNull()).select(
-        F.col("id").cast("bigint").alias("movie_id"),
-        F.col("_reason").alias("reason"),
-        F.col("release_date").cast("string").alias("release_date"),
-    )
-    return passed, quarantined
-
-
 def quarantine_details(details_snapshot: DataFrame, out_dir: str) -> tuple[DataFrame, dict[str, int]]:
     """Validate a snapshot before staging.
 
