@@ -29,8 +29,6 @@ _END = mix(np.array([7], np.uint64))
 _PAIR = np.uint64(0xD1342543DE82EF95)
 _TOKENS, _PAIRS = 0, 1
 
-_ASKED = "chunk long, kind int, slice int, keys binary, counts binary"
-_ANSWERED = "chunk long, kind int, slice int, totals binary, distinct_keys long, tokens long"
 _CELLS = "bucket int, pair_bin int, token_bin int, tokens long"
 _SCORED = "doc_id {}, learned boolean, n_tokens long, n_known long, base_score double, score double"
 
@@ -52,58 +50,24 @@ def _ask(bits: int):
     def ask(table: pa.Table) -> pa.Table:
         tokens, pairs, sizes = _tokens(table["text"])
         learned = np.repeat(table["learned"].to_numpy(), sizes)
-        rows = []
-        for kind, keys in ((_TOKENS, tokens), (_PAIRS, pairs)):
+        kinds = []
+        for keys in (tokens, pairs):
             distinct, place = np.unique(keys, return_inverse=True)
-            counts = np.bincount(place, learned, len(distinct)).astype(np.int64)
-            at = ex.cuts(distinct, bits)
-            rows += [
-                (kind, i, ex.pack_keys(distinct[a:b]), ex.pack_numbers(counts[a:b]))
-                for i, (a, b) in enumerate(zip(at, at[1:], strict=False))
-                if b > a
-            ]
-        kind, part, keys, counts = zip(*rows, strict=True)
-        return pa.table(
-            {
-                "chunk": pa.array([table["chunk"][0].as_py()] * len(rows), pa.int64()),
-                "kind": pa.array(kind, pa.int32()),
-                "slice": pa.array(part, pa.int32()),
-                "keys": pa.array(keys, pa.binary()),
-                "counts": pa.array(counts, pa.binary()),
-            }
-        )
+            kinds.append((distinct, np.bincount(place, learned, len(distinct)).astype(np.int64)))
+        return ex.blocks(table["chunk"][0].as_py(), kinds, bits)
 
     return ask
 
 
-def _add_up(table: pa.Table) -> pa.Table:
-    keys = [ex.unpack_keys(k.as_py()) for k in table["keys"]]
-    counts = np.concatenate([ex.unpack_numbers(c.as_py()) for c in table["counts"]])
-    distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
-    totals = np.bincount(place, counts, len(distinct)).astype(np.int64)
-    ends = np.cumsum([len(k) for k in keys])[:-1]
-    rest = [0] * (len(keys) - 1)
-    return pa.table(
-        {
-            "chunk": table["chunk"],
-            "kind": table["kind"],
-            "slice": table["slice"],
-            "totals": pa.array([ex.pack_numbers(t) for t in np.split(totals[place], ends)], pa.binary()),
-            "distinct_keys": pa.array([int((totals > 0).sum()), *rest], pa.int64()),
-            "tokens": pa.array([int(totals.sum()), *rest], pa.int64()),
-        }
-    )
-
-
 def _looked_up(docs: pa.Table, answers: pa.Table):
     """For every token of a chunk: how often it, its pair and its context were learned."""
     tokens, pairs, sizes = _tokens(docs["text"])
     answers = answers.sort_by([("kind", "ascending"), ("slice", "ascending")])
-    kinds, totals = answers["kind"].to_numpy(), [ex.unpack_numbers(t.as_py()) for t in answers["totals"]]
+    kinds, totals = answers["kind"].to_numpy(), [ex.unpack_numbers(t.as_py()) for t in answers["answer"]]
     found = []
     for kind, keys in ((_TOKENS, tokens), (_PAIRS, pairs)):
         place = np.unique(keys, return_inverse=True)[1]
-        found.append(np.concatenate([t for k, t in zip(kinds, totals, strict=True) if k == kind]).astype(np.int64)[place])
+        found.append(np.concatenate([t for k, t in zip(kinds, totals, strict=True) if k == kind])[place])
     starts = np.cumsum(sizes) - sizes
     context = np.roll(found[0], 1)
     context[0] = found[0][starts[-1] + sizes[-1] - 1]
@@ -219,11 +183,11 @@ def interpolated_scores(docs: DataFrame, learn: Column, chunk_bytes: int = ex.CH
         learned.alias("learned"),
         F.when(tuning, F.lit(n) + ex.dealt("doc_id", n_tuning)).otherwise(ex.dealt("doc_id", n)).alias("chunk"),
     )
-    answers = dealt.groupBy("chunk").applyInArrow(_ask(bits), _ASKED).groupBy("kind", "slice").applyInArrow(_add_up, _ANSWERED)
+    answers = ex.answered(dealt.groupBy("chunk").applyInArrow(_ask(bits[0]), ex.ASKED), bits, np.add)
     path = new_work_dir(docs.sparkSession, "ngram-counts")
     answers.write.parquet(path)
     answers = docs.sparkSession.read.parquet(path)
-    known = answers.where(F.col("kind") == _TOKENS).agg(F.sum("tokens"), F.sum("distinct_keys")).first()
+    known = answers.where(F.col("kind") == _TOKENS).agg(F.sum("total"), F.sum("distinct_keys")).first()
     n_tokens, n_distinct = known[0] or 0, known[1] or 0
 
     held_out = dealt.where(tuning).groupBy("chunk").cogroup(answers.where(F.col("chunk") >= n).groupBy("chunk"))

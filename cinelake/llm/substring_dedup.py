@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -31,10 +32,6 @@ _DEPTH = 2
 _CELL_BITS = 20
 _SALT = np.array([0xA0761D6478BD642F], np.uint64)
 
-_SKETCH = "chunk long, sketch int, slice int, cells binary, documents binary"
-_REPEATED = "chunk long, sketch int, slice int, repeated binary"
-_ASKED = "chunk long, slice int, keys binary, lowest binary"
-_EARLIER = "chunk long, slice int, earlier binary"
 _LAST = np.iinfo(np.int64).max
 
 
@@ -60,16 +57,14 @@ class _Windows:
         run = min(_RUN, n)
         self.anchor = lowest(windows(hashes, run), n - run + 1)[self.at] if len(self.at) else self.hash
 
-    def cells(self, sketch: int) -> np.ndarray:
-        return mix(self.anchor + _SALT * np.uint64(sketch + 1))
 
+def _cells(anchors: np.ndarray, sketch: int, bits: int) -> np.ndarray:
+    """The cell of each anchor in one of the sketches, as the leading bits of a key."""
+    rest = np.uint64(64 - _CELL_BITS - bits)
+    return mix(anchors + _SALT * np.uint64(sketch + 1)) >> rest << rest
 
-def _rows(chunk: int, columns: dict[str, tuple[list, pa.DataType]]) -> pa.Table:
-    n = len(next(iter(columns.values()))[0])
-    return pa.table({"chunk": pa.array([chunk] * n, pa.int64())} | {k: pa.array(v, t) for k, (v, t) in columns.items()})
 
-
-def _sketch(n: int, bits: int):
+def _sketch(n: int, bits: list[int]):
     """The cells of a chunk's anchors, each with the number of documents that hit it (two is enough)."""
 
     def sketch(table: pa.Table) -> pa.Table:
@@ -79,41 +74,30 @@ def _sketch(n: int, bits: int):
         anchor, doc = found.anchor[new], found.doc[new]
         order = np.lexsort((doc, anchor))
         anchor, doc = anchor[order], doc[order]
-        first = np.ones(len(anchor), bool)
-        first[1:] = anchor[1:] != anchor[:-1]
-        many = np.zeros(len(anchor), bool)
-        many[:-1] = ~first[1:] & (doc[1:] != doc[:-1])
-        group = np.flatnonzero(first)
-        count = 1 + np.maximum.reduceat(many, group).astype(np.int64) if len(group) else group
-        out = []
+        new = np.ones(len(anchor), bool)
+        new[1:] = (anchor[1:] != anchor[:-1]) | (doc[1:] != doc[:-1])
+        sketches = []
         for depth in range(_DEPTH):
-            cell = mix(anchor[group] + _SALT * np.uint64(depth + 1))
-            order = np.argsort(cell)
-            cell, hits = cell[order], count[order]
-            at = ex.cuts(cell, bits)
-            for i, (a, b) in enumerate(zip(at, at[1:], strict=False)):
-                if b > a:
-                    out.append((depth, i, ex.pack_keys(_cell(cell[a:b], bits)), hits[a:b].astype(np.uint8).tobytes()))
-        columns = list(zip(*out, strict=True)) or [[]] * 4
-        types = {"sketch": pa.int32(), "slice": pa.int32(), "cells": pa.binary(), "documents": pa.binary()}
-        return _rows(table.column(0)[0].as_py(), {k: (c, t) for (k, t), c in zip(types.items(), columns, strict=True)})
+            cells, hits = np.unique(_cells(anchor[new], depth, bits[-1]), return_counts=True)
+            sketches.append((cells, np.minimum(hits, 2)))
+        return ex.blocks(table.column(0)[0].as_py(), sketches, bits[0])
 
     return sketch
 
 
-def _cell(keys: np.ndarray, bits: int) -> np.ndarray:
-    """The cell of each key within its slice."""
-    return (keys << np.uint64(bits)) >> np.uint64(64 - _CELL_BITS)
+def _repeated(cells: np.ndarray, own: np.ndarray, hits: np.ndarray) -> bytes:
+    return ex.pack_keys(cells[hits >= 2])
+
+
+def _earlier(keys: np.ndarray, own: np.ndarray, lowest_id: np.ndarray) -> bytes:
+    """The windows of a chunk that begin in an earlier document of another chunk."""
+    return ex.pack_keys(keys[lowest_id < own])
 
 
-def _merge_sketches(table: pa.Table) -> pa.Table:
-    cells = [ex.unpack_keys(c.as_py()).astype(np.int64) for c in table["cells"]]
-    hits = np.frombuffer(b"".join(table["documents"].to_pylist()), np.uint8)
-    counts = np.bincount(np.concatenate(cells), hits, 1 << _CELL_BITS)
-    repeated = [np.unique(c[counts[c] >= 2]).astype(np.uint64) for c in cells]
-    return table.select(["chunk", "sketch", "slice"]).append_column(
-        "repeated", pa.array([ex.pack_keys(r) for r in repeated], pa.binary())
-    )
+def _keys(answers: pa.Table) -> np.ndarray:
+    """The keys of all answers, sorted."""
+    keys = [ex.unpack_keys(a.as_py()) for a in answers["answer"]]
+    return np.sort(np.concatenate(keys)) if keys else np.zeros(0, np.uint64)
 
 
 def _among(values: np.ndarray, chosen: np.ndarray) -> np.ndarray:
@@ -123,7 +107,7 @@ def _among(values: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     return chosen[np.minimum(np.searchsorted(chosen, values), len(chosen) - 1)] == values
 
 
-def _ask(n: int, bits: int):
+def _ask(n: int, bits: list[int]):
     """The distinct windows of a chunk that the sketch estimates as repeated, with their first document."""
 
     def ask(table: pa.Table, cells: pa.Table) -> pa.Table:
@@ -131,42 +115,16 @@ def _ask(n: int, bits: int):
         table = _ordered(table)
         found = _Windows(table, n)
         likely = np.ones(len(found.at), bool)
-        depths, slices = cells["sketch"].to_numpy(), cells["slice"].to_numpy().astype(np.uint64)
         for depth in range(_DEPTH):
-            repeated = [
-                ex.unpack_keys(cells["repeated"][int(i)].as_py()) | (slices[i] << np.uint64(_CELL_BITS))
-                for i in np.flatnonzero(depths == depth)
-            ]
-            repeated = np.sort(np.concatenate(repeated)) if repeated else np.zeros(0, np.uint64)
-            likely &= _among(found.cells(depth) >> np.uint64(64 - _CELL_BITS - bits), repeated)
+            repeated = _keys(cells.filter(pc.equal(cells["kind"], depth)))
+            likely &= _among(_cells(found.anchor, depth, bits[-1]), repeated)
         keys, first = np.unique(found.hash[likely], return_index=True)
         lowest_id = _ids(table)[found.doc[likely][first]] if len(keys) else np.zeros(0, np.int64)
-        at = ex.cuts(keys, bits)
-        parts = [(i, a, b) for i, (a, b) in enumerate(zip(at, at[1:], strict=False)) if b > a]
-        return _rows(
-            chunk,
-            {
-                "slice": ([i for i, _, _ in parts], pa.int32()),
-                "keys": ([ex.pack_keys(keys[a:b]) for _, a, b in parts], pa.binary()),
-                "lowest": ([ex.planes(np.ascontiguousarray(lowest_id[a:b])) for _, a, b in parts], pa.binary()),
-            },
-        )
+        return ex.blocks(chunk, [(keys, lowest_id)], bits[0])
 
     return ask
 
 
-def _group(table: pa.Table) -> pa.Table:
-    """For each chunk, its windows that begin in an earlier document of another chunk."""
-    keys = [ex.unpack_keys(k.as_py()) for k in table["keys"]]
-    ids = np.concatenate([ex.flat(i.as_py(), np.int64) for i in table["lowest"]])
-    distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
-    least = np.full(len(distinct), _LAST)
-    np.minimum.at(least, place, ids)
-    earlier = np.split(least[place] < ids, np.cumsum([len(k) for k in keys])[:-1])
-    packed = [ex.pack_keys(k[e]) for k, e in zip(keys, earlier, strict=True)]
-    return table.select(["chunk", "slice"]).append_column("earlier", pa.array(packed, pa.binary()))
-
-
 def _repeated_words(found: _Windows, ids: np.ndarray, earlier: np.ndarray, n: int) -> np.ndarray:
     """Which words a window covers that also begins in a document with a smaller id."""
     gone = _among(found.hash, earlier)
@@ -193,9 +151,7 @@ def _remove(n: int, names: list[str]):
     def remove(table: pa.Table, answers: pa.Table) -> pa.Table:
         table = _ordered(table)
         found = _Windows(table, n)
-        earlier = [ex.unpack_keys(e.as_py()) for e in answers["earlier"]]
-        earlier = np.sort(np.concatenate(earlier)) if earlier else np.zeros(0, np.uint64)
-        gone = _repeated_words(found, _ids(table), earlier, n)
+        gone = _repeated_words(found, _ids(table), _keys(answers), n)
         first, offsets = found.words.first, found.words.offsets
         removed = np.diff(np.concatenate([[0], np.cumsum(gone)])[first])
         texts = table["text"].to_pylist() if removed.any() else table["text"]
@@ -228,9 +184,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, chunk_bytes:
     n, bits = ex.chunks(size, chunk_bytes), ex.slice_bits(size)
     docs, fields, names = carried(docs, ("n_words", "n_removed"))
     groups = docs.select(ex.dealt("doc_id", n).alias("chunk"), *docs.columns).groupBy("chunk")
-    sketch = groups.applyInArrow(_sketch(window, bits), _SKETCH)
-    repeated = sketch.groupBy("sketch", "slice").applyInArrow(_merge_sketches, _REPEATED)
-    asked = groups.cogroup(repeated.groupBy("chunk")).applyInArrow(_ask(window, bits), _ASKED)
-    earlier = asked.groupBy("slice").applyInArrow(_group, _EARLIER)
+    repeated = ex.answered(groups.applyInArrow(_sketch(window, bits), ex.ASKED), bits, np.add, _repeated)
+    asked = groups.cogroup(repeated.groupBy("chunk")).applyInArrow(_ask(window, bits), ex.ASKED)
+    earlier = ex.answered(asked, bits, np.minimum, _earlier)
     schema = T.StructType([*fields, T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
     return groups.cogroup(earlier.groupBy("chunk")).applyInArrow(_remove(window, schema.names), schema).toDF(*names, "n_words", "n_removed")

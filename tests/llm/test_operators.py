@@ -76,20 +76,41 @@ def _split(text: str | None) -> list[bytes]:
     return (text or "").encode().split()
 
 
-def test_interpolated_scores(docs, empty):
-    rows = interpolation.interpolated_scores(docs, F.col("doc_id") % 3 != 0, chunk_bytes=100_000).collect()
+@pytest.fixture(params=["one step", "several steps"])
+def steps(request, monkeypatch):
+    """Keys that all documents share are exchanged at once, or over several steps as in a large corpus."""
+    if request.param == "several steps":
+        monkeypatch.setattr(ex, "SLICE_BYTES", 20_000)
+        monkeypatch.setattr(ex, "STEP_BITS", 2)
+        assert len(ex.slice_bits(500_000)) == 3
+
+
+def test_interpolated_scores(docs, empty, steps, monkeypatch):
+    # One row occurs twice.
+    docs = docs.union(docs.where("doc_id = 9"))
+    cells, weights = [], np.array([[0.5 + b / 100, 0.3 - b / 100, 0.2] for b in range(interpolation.BUCKETS)])
+    monkeypatch.setattr(interpolation, "fit_weights", lambda held_out: cells.extend(held_out) or weights)
+    rows = interpolation.interpolated_scores(docs, F.col("doc_id") % 5 != 0, chunk_bytes=100_000).collect()
     tokens = {i: [*(w.lower() for w in _split(t)), None] for i, t in _texts().items()}
-    seen = collections.Counter(w for i, ws in tokens.items() if i % 3 for w in ws)
-    total = sum(seen.values())
-    assert len(rows) == len(tokens)
+    learned = [tokens[i] for i in [*tokens, 9] if i % 5]
+    seen = collections.Counter(w for ws in learned for w in ws)
+    pairs = collections.Counter(p for ws in learned for p in zip([None, *ws], ws, strict=False))
+    total, even = sum(seen.values()), 1 / (len(seen) + 1)
+    assert len(rows) == len(tokens) + 1
     for r in rows:
         words = tokens[r["doc_id"]]
         assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(words), sum(w in seen for w in words), total)
         base = sum(math.log10((seen[w] + 0.5) / (total + 0.5 * (len(seen) + 1))) for w in words)
         assert r["base_score"] == pytest.approx(base)
-        assert -math.inf < r["score"] <= 0
+        score = 0
+        for before, w in zip([None, *words], words, strict=False):
+            a, b, c = weights[min(math.ceil(math.log2(seen[before] + 1)), interpolation.BUCKETS - 1)]
+            score += math.log10(a * pairs[before, w] / max(seen[before], 1) + b * seen[w] / total + c * even)
+        assert r["score"] == pytest.approx(score)
+    tuning = docs.where((F.col("doc_id") % 5 != 0) & (ex.dealt("doc_id", interpolation.TUNING_SHARE, seed=1) == 0))
+    assert sum(c[3] for c in cells) == sum(len(tokens[r["doc_id"]]) for r in tuning.collect())
     assert interpolation.interpolated_scores(empty, F.lit(True)).count() == 0
-    assert interpolation.interpolated_scores(docs, F.lit(None).cast("boolean")).count() == len(tokens)
+    assert interpolation.interpolated_scores(docs, F.lit(None).cast("boolean")).count() == len(tokens) + 1
 
 
 def test_weights_follow_the_better_estimate():
@@ -98,7 +119,7 @@ def test_weights_follow_the_better_estimate():
     assert np.allclose(weights.sum(1), 1) and (weights > 0).all()
 
 
-def test_repeated_passages(docs, empty):
+def test_repeated_passages(docs, empty, steps):
     n = 50
     texts = {i: _split(t) for i, t in _texts().items()}
     first = {}
@@ -404,3 +425,10 @@ def test_titles_tell_the_gender_of_unlisted_given_names():
 def test_counts_beyond_32_bits_travel_whole():
     counts = np.array([0, 1, 5_000_000_000], np.int64)
     assert ex.unpack_numbers(ex.pack_numbers(counts)).tolist() == counts.tolist()
+
+
+def test_no_chunk_sends_more_blocks_in_a_larger_corpus():
+    for size in (1 << 30, 1 << 40, 1 << 47):
+        bits = ex.slice_bits(size)
+        assert size >> bits[-1] <= ex.SLICE_BYTES and len(bits) <= 3
+        assert all(b - a <= ex.STEP_BITS for a, b in zip([0, *bits], bits, strict=False))
