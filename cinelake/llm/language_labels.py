@@ -7,9 +7,10 @@ readily one language follows another.  Forward-backward gives each word's probab
 and a text's language is the one with the highest mean.
 
 Documents have one label each, so training sequences are spliced from snippets of several
-documents, which teaches the transitions too.  Training uses a bounded sample of documents
-(``SAMPLE_ROWS``), chosen by the hash of their ids; prediction covers all words of all texts,
-in chains of ``CHAIN`` words.  Scripts without spaces make words of whole sentences; a run of
+documents, which teaches the transitions too.  Training uses a bounded sample of each language's
+documents (``SAMPLE_ROWS``), chosen by the hash of their ids, and of very long ones evenly spaced
+pieces (``LEARNED_CHARS`` in all); prediction covers all words of all texts, in chains of
+``CHAIN`` words.  Scripts without spaces make words of whole sentences; a run of
 more than ``LONGEST`` bytes counts as several words, so that it weighs as much as its length.
 """
 
@@ -25,11 +26,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.llm.words import Words, bounded, mix, split_words
+from cinelake.operators.ranking import top_per_group
 
 UNKNOWN = "und"
 CHAIN = 128
 LONGEST = 24
-SAMPLE_ROWS = 2_000
+SAMPLE_ROWS = 500
+LEARNED_CHARS = 1 << 14
+_PIECES = 16
 _TABLE_BITS = 16
 _SNIPPET = 16
 _ROUNDS = 3
@@ -195,11 +199,18 @@ def _has_letter(text: str | None) -> bool:
     return bool(text) and (_LATIN.search(text) is not None or any(map(str.isalpha, text)))
 
 
+def _excerpt(text: Column, most: int) -> Column:
+    """The text, or of a longer one evenly spaced pieces with ``most`` characters in all."""
+    size = F.length(text)
+    pieces = [F.substring(text, (size * i / _PIECES).cast("int") + 1, F.lit(most // _PIECES)) for i in range(_PIECES)]
+    return F.when(size <= most, text).otherwise(F.concat_ws(" ", *pieces))
+
+
 def text_languages(docs: DataFrame, learn: Column, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """Predict the language of every text of ``docs`` (doc_id, text, lang).
 
     ``learn`` tells which rows may be learned from; of those with text and lang, at most
-    ``sample_rows`` are.  Returns for each row doc_id, lang_pred (one of the learned values),
+    ``sample_rows`` of each language are, so that rare languages are learned too.  Returns for each row doc_id, lang_pred (one of the learned values),
     score (mean probability of that language over the words) and shares (that of every
     learned language, by name), which shows texts that mix languages.
 
@@ -208,8 +219,10 @@ def text_languages(docs: DataFrame, learn: Column, sample_rows: int = SAMPLE_ROW
     language by name.  An empty table gives an empty result.  Further columns are ignored.
     """
     usable = docs.where(learn & F.col("lang").isNotNull() & (F.length("text") > 0)).select("doc_id", "text", "lang")
-    chosen = usable.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
-    sample = usable.join(F.broadcast(chosen), "doc_id").select("text", "lang").collect()
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    chosen = top_per_group(usable.select("doc_id", "lang").distinct(), ["lang"], order, sample_rows, keep_rank=False)
+    sample = usable.join(F.broadcast(chosen), ["doc_id", "lang"]).select("doc_id", "lang", _excerpt(F.col("text"), LEARNED_CHARS).alias("text"))
+    sample = sorted(sample.groupBy("doc_id", "lang").agg(F.min("text").alias("text")).collect(), key=lambda r: (r["text"], r["lang"]))
     model = WordLabeller(sorted({r["lang"] for r in sample}))
     if sample:
         model.fit([r["text"] for r in sample], [r["lang"] for r in sample])

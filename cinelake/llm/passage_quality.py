@@ -5,8 +5,9 @@ is encoded from its characters and words; gated attention decides how much it co
 the weighted sum of the encodings gives the document's score.  Encoder, attention and
 classifier are trained together from document labels by gradient descent.
 
-Training uses a bounded sample of labelled documents (``SAMPLE_ROWS``, whole texts), chosen
-by the hash of their ids; every document is scored on all of its passages.
+Training uses a bounded sample of labelled documents (``SAMPLE_ROWS``), chosen by the hash of
+their ids, and of very long ones evenly spaced passages (``LEARNED_PASSAGES``); every document
+is scored on all of its passages.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from cinelake.llm.words import bounded, repeated, split_words
 
 PASSAGE_WORDS = 64
 SAMPLE_ROWS = 5_000
+LEARNED_PASSAGES = 128
 HIDDEN = 16
 STEPS = 250
 _CLASSES = np.full(256, 9)  # one class of characters for each kind of byte; the rest is other punctuation
@@ -128,10 +130,15 @@ class AttentionModel:
         return self
 
 
+def _spread(x: np.ndarray) -> np.ndarray:
+    """All passages of a text to learn from, or ``LEARNED_PASSAGES`` of them, evenly spaced."""
+    return x if len(x) <= LEARNED_PASSAGES else x[np.arange(LEARNED_PASSAGES) * len(x) // LEARNED_PASSAGES]
+
+
 def _bags(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in bounded(batches):
         x, counts = passages(batch["text"])
-        parts = [p.tobytes() for p in np.split(x, np.cumsum(counts)[:-1])]
+        parts = [_spread(p).tobytes() for p in np.split(x, np.cumsum(counts)[:-1])]
         yield pa.RecordBatch.from_arrays([batch["label"], pa.array(parts, pa.binary())], ["label", "bag"])
 
 

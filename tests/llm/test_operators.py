@@ -211,6 +211,22 @@ def test_languages(spark, empty):
     assert none.count() == 0
 
 
+def test_rare_languages_and_long_texts_are_learned(spark):
+    # Made-up languages: one has 3 documents among 303, and all texts are longer than what is learned of each.
+    stems = {i: "olm" if i % 101 == 0 else "kra" for i in range(303)}
+    rows = [(i, " ".join(_words(i, 4_000, x)), x, "x", 1.0) for i, x in stems.items()]
+    docs = spark.createDataFrame([*rows, rows[0], (900, " ".join(_words(9, 50, "olm")), None, "x", 1.0)], "doc_id long, text string, lang string, lang_pred string, score double")
+    found = language_labels.text_languages(docs, F.lit(True), sample_rows=20).collect()
+    assert len(found) == 305 and all(r["lang_pred"] == stems.get(r["doc_id"], "olm") for r in found)
+
+
+def test_quality_learns_from_passages_all_over_a_long_text():
+    x = np.arange(1000).reshape(-1, 1)
+    spread = passage_quality._spread(x).ravel()
+    assert len(spread) == passage_quality.LEARNED_PASSAGES and spread[0] == 0 and spread[-1] > 990
+    assert set(np.diff(spread)) == {7, 8} and len(passage_quality._spread(x[:100])) == 100
+
+
 def test_languages_of_texts_without_spaces():
     # Made-up sentences: the languages differ only in the middle of long runs of characters.
     draw, stems = random.Random(1), ["日月火水木", "人口手足目"]
