@@ -34,6 +34,7 @@ LONGEST = 24
 SAMPLE_ROWS = 500
 LEARNED_CHARS = 1 << 14
 _PIECES = 16
+_PARTS = 64
 _TABLE_BITS = 16
 _SNIPPET = 16
 _ROUNDS = 3
@@ -220,7 +221,10 @@ def text_languages(docs: DataFrame, learn: Column, sample_rows: int = SAMPLE_ROW
     """
     usable = docs.where(learn & F.col("lang").isNotNull() & (F.length("text") > 0)).select("doc_id", "text", "lang")
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
-    chosen = top_per_group(usable.select("doc_id", "lang").distinct(), ["lang"], order, sample_rows, keep_rank=False)
+    # First within parts of each language: one may hold most documents.
+    part = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(_PARTS))
+    first = top_per_group(usable.select("doc_id", "lang").distinct(), ["lang", part], order, sample_rows, keep_rank=False)
+    chosen = top_per_group(first, ["lang"], order, sample_rows, keep_rank=False)
     sample = usable.join(F.broadcast(chosen), ["doc_id", "lang"]).select("doc_id", "lang", _excerpt(F.col("text"), LEARNED_CHARS).alias("text"))
     sample = sorted(sample.groupBy("doc_id", "lang").agg(F.min("text").alias("text")).collect(), key=lambda r: (r["text"], r["lang"]))
     model = WordLabeller(sorted({r["lang"] for r in sample}))
