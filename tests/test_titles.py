@@ -62,6 +62,23 @@ def test_similar_titles_match_brute_force(spark, scratch_dir, scale, rare):
     assert all(sorted(x) == list(range(1, len(x) + 1)) and len(x) <= 10 for x in ranks.values())
 
 
+def test_a_title_with_many_frequent_people_has_few_combinations(spark, scratch_dir):
+    # Made-up titles: the first has all 120 people, of whom each other title has ten.
+    cast = {0: range(120)} | {t: [(t * 7 + i * i * (t % 5 + 1)) % 120 for i in range(10)] for t in range(1, 81)}
+    details = spark.createDataFrame(
+        [(t, [(t % 3,)], []) for t in cast], "id bigint, genres array<struct<id: bigint>>, production_companies array<struct<id: bigint>>"
+    )
+    credits = spark.createDataFrame(
+        [(t, [(p,) for p in people], []) for t, people in cast.items()], "id bigint, cast array<struct<id: bigint>>, crew array<struct<id: bigint, job: string>>"
+    )
+    truth = _most_similar(details.collect(), credits.collect(), 10)
+    rows = similar_titles(details, credits, f"{scratch_dir}/similar", rare=1).collect()
+    assert {(r["movie_id"], r["similar_id"]) for r in rows} == truth.keys()
+    assert all(math.isclose(r["similarity"], truth[r["movie_id"], r["similar_id"]], abs_tol=1.1e-6) for r in rows)
+    combinations = sum(spark.read.parquet(f"{scratch_dir}/similar/sets-{size}").count() for size in range(1, 5))
+    assert combinations < 30_000  # of four people alone, the first title has over eight million
+
+
 def test_a_day_loaded_again_replaces_what_it_brought(spark, scratch_dir):
     # Made-up values of two titles.
     day, store = dt.date(2026, 7, 1), Store(spark, scratch_dir)
