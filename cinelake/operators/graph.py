@@ -104,6 +104,16 @@ def bipartite_components(edges: DataFrame, node: str, link: str) -> DataFrame:
     return connected_components(inc.join(least, "link"), "node", "least").withColumnRenamed("node", node)
 
 
+def _inflow(inc: DataFrame, x: DataFrame) -> DataFrame:
+    """(node, s): the sum, over the links of each node, of ``x`` of all nodes of the link.
+
+    Both joins are merge joins: well-packed files look small enough to copy to every task
+    when their rows are not.
+    """
+    link_sum = inc.join(x.hint("merge"), "node").groupBy("link").agg(F.sum("x").alias("s"))
+    return inc.join(link_sum.hint("merge"), "link").groupBy("node").agg(F.sum("s").alias("s"))
+
+
 def bipartite_pagerank(
     edges: DataFrame,
     node: str,
@@ -125,7 +135,7 @@ def bipartite_pagerank(
     rounds = _Rounds(spark, "pagerank")
     inc = incidence(edges, node, link)
     sizes = inc.groupBy("link").agg(F.count(F.lit(1)).alias("size"))
-    inc = rounds.store(inc.join(sizes, "link"))
+    inc = rounds.store(inc.join(sizes.hint("merge"), "link"))
     nodes = rounds.store(
         inc.groupBy("node").agg(F.count(F.lit(1)).alias("deg"), F.sum(F.col("size") - 1).alias("weight"))
     )
@@ -135,13 +145,11 @@ def bipartite_pagerank(
     ranks = nodes.select("node", "deg", "weight", F.lit(1.0 / n).alias("rank"))
     teleport = (1.0 - damping) / n
     dangling = ranks.where(F.col("weight") == 0).agg(F.sum("rank")).first()[0] or 0.0
+    x = F.when(F.col("weight") > 0, F.col("rank") / F.col("weight")).otherwise(0.0)
     for _ in range(max_rounds):
-        x = ranks.select("node", F.when(F.col("weight") > 0, F.col("rank") / F.col("weight")).otherwise(0.0).alias("x"))
-        link_sum = inc.join(x, "node").groupBy("link").agg(F.sum("x").alias("s"))
-        inflow = inc.join(link_sum, "link").groupBy("node").agg(F.sum("s").alias("s"))
+        inflow = _inflow(inc, ranks.select("node", x.alias("x")))
         updated = rounds.replace(
-            ranks.join(inflow, "node", "left")
-            .join(x, "node")
+            ranks.join(inflow.hint("merge"), "node", "left")
             .select(
                 "node",
                 "deg",
@@ -149,7 +157,7 @@ def bipartite_pagerank(
                 (
                     F.lit(teleport)
                     + F.lit(damping)
-                    * (F.coalesce(F.col("s"), F.lit(0.0)) - F.col("deg") * F.col("x") + F.lit(dangling / n))
+                    * (F.coalesce(F.col("s"), F.lit(0.0)) - F.col("deg") * x + F.lit(dangling / n))
                 ).alias("rank"),
                 F.col("rank").alias("old"),
             )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cinelake import runs
 from cinelake.catalog import RawTables
-from cinelake.operators.graph import bipartite_components, bipartite_pagerank, connected_components
+from cinelake.operators.graph import _inflow, bipartite_components, bipartite_pagerank, connected_components
 from cinelake.operators.membership import members, possible_members
 from cinelake.operators.skew import join_facts
 from cinelake.plans import build, marts
@@ -108,6 +108,15 @@ def test_pagerank_matches_power_iteration(spark):
         assert math.isclose(got[k], v, rel_tol=1e-4)
 
 
+def test_a_round_of_ranks_copies_no_table_to_every_task(spark, capsys):
+    credits = spark.range(100).select(F.col("id").alias("node"), (F.col("id") % 7).alias("link"))
+    flow = _inflow(credits, spark.range(100).select(F.col("id").alias("node"), F.lit(1.0).alias("x")))
+    assert {r["node"]: r["s"] for r in flow.collect()} == {i: 15.0 if i % 7 < 2 else 14.0 for i in range(100)}
+    flow.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def _title_words(t):
     if t is None:
         return frozenset()
