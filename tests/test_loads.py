@@ -244,3 +244,21 @@ def test_a_task_skips_what_an_earlier_attempt_saved(scratch_dir):
     log.save([(1, "details", "{}", None, 1), (2, "details", None, "LookupError: gone", 3)])
     assert FetchLog(scratch_dir, "run", 3).saved() == {(1, "details"): True, (2, "details"): False}
     assert FetchLog(scratch_dir, "run", 4).saved() == FetchLog(scratch_dir, "other", 3).saved() == {}
+
+
+def test_the_request_budget_is_split_over_tasks_that_run_at_once(spark, monkeypatch):
+    import time
+
+    from pyspark import SparkContext
+
+    from cinelake.sources.enrichment import keyed_enrichment
+
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 3)  # as on a cluster of three cores
+    ids = spark.range(30).select(F.col("id").alias("movie_id"), F.lit(True).alias("want_details"), F.lit(False).alias("want_credits"))
+    fetched = keyed_enrichment(ids, lambda kind, movie_id: str(time.monotonic()), requests_per_second=30.0)
+    asked = {}
+    for task, at in fetched.select(F.spark_partition_id(), F.col("body").cast("double")).collect():
+        asked.setdefault(task, []).append(at)
+    assert len(asked) == 3
+    pauses = [b - a for times in asked.values() for a, b in zip(sorted(times), sorted(times)[1:])]
+    assert len(pauses) == 27 and min(pauses) > 0.099
