@@ -262,3 +262,11 @@ def test_the_request_budget_is_split_over_tasks_that_run_at_once(spark, monkeypa
     assert len(asked) == 3
     pauses = [b - a for times in asked.values() for a, b in zip(sorted(times), sorted(times)[1:])]
     assert len(pauses) == 27 and min(pauses) > 0.099
+
+
+def test_every_task_gets_the_same_number_of_ids(spark):
+    from cinelake.sources.enrichment import keyed_enrichment
+
+    ids = spark.range(0, 400, 1, 1).select(F.col("id").alias("movie_id"), F.lit(True).alias("want_details"), F.lit(False).alias("want_credits"))
+    fetched = keyed_enrichment(ids, lambda kind, movie_id: "{}", requests_per_second=1e6, partitions=8)
+    assert [r["count"] for r in fetched.groupBy(F.spark_partition_id()).count().collect()] == [50] * 8
